@@ -1,0 +1,19 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup table may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The count is taken on the (batch) lookup table itself before the join is
+    planned.  A larger table gets no hint and is joined by a shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
