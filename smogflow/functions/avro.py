@@ -5,11 +5,14 @@ big-endian bytes, then the Avro binary body of one flat record.  In the body a
 string is its UTF-8 byte length as a zig-zag varint followed by the bytes, and
 an int is a zig-zag varint.
 
-Encoding and decoding are written with built-in column functions (``substr``,
-``hex``, ``conv``, shifts, ``concat`` on binary), so they run inside
-whole-stage codegen on the executors and need neither the spark-avro package
-nor a Python worker.  Only flat records of ``string`` and ``int`` fields are
-supported, which is what the sensor schemas use.
+Encoding is written with built-in column functions (shifts, ``hex``,
+``unhex``, ``concat`` on binary), so it runs inside whole-stage codegen on the
+executors.  Decoding needs a loop over variable-length fields, which column
+expressions can only spell out as a chain that grows with every field; it
+runs instead as an Arrow-batched ``mapInArrow`` step with a small per-record
+reader.  Neither direction needs the spark-avro package.  Only flat records of
+``string`` and ``int`` fields are supported, which is what the sensor schemas
+use.
 """
 
 from __future__ import annotations
@@ -20,11 +23,12 @@ from pyspark.sql import types as T
 
 MAGIC_BYTE = b"\x00"
 HEADER_BYTES = 5
-# Longest varint the decoder reads: enough for any 32-bit int and for string
-# lengths far beyond any message size.
-_WINDOW_BYTES = 5
+# Longest varints Avro allows: 10 bytes for a long (string lengths), 5 for an int.
 _LONG_VARINT_BYTES = 10
 _INT_VARINT_BYTES = 5
+# Widest varint the encoder writes for a string length: 35 bits, far beyond
+# any message size.
+_LENGTH_VARINT_BYTES = 5
 
 
 # --------------------------------------------------------------------------
@@ -59,7 +63,7 @@ def varint(z: Column, max_bytes: int = _LONG_VARINT_BYTES) -> Column:
 
 def encode_string(s: Column) -> Column:
     raw = s.cast("binary")
-    return F.concat(varint(_zigzag(F.octet_length(raw))), raw)
+    return F.concat(varint(_zigzag(F.octet_length(raw)), _LENGTH_VARINT_BYTES), raw)
 
 
 def encode_int(i: Column) -> Column:
@@ -97,29 +101,57 @@ def has_magic(value: Column) -> Column:
     return F.substr(value, F.lit(1), F.lit(1)) == F.lit(bytearray(MAGIC_BYTE))
 
 
-def _window(value: Column, pos: Column) -> Column:
-    """Five bytes of ``value`` from 1-based ``pos`` as one big-endian number, zero past the end."""
-    hex_digits = F.rpad(F.hex(F.substr(value, pos, F.lit(_WINDOW_BYTES))), 2 * _WINDOW_BYTES, "0")
-    return F.conv(hex_digits, 16, 10).cast("long")
+def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int | None, int]:
+    """(raw value, next position) of the varint at ``pos``; None if cut short or too long."""
+    result = 0
+    for i in range(max_bytes):
+        if pos >= len(buf):
+            return None, pos
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << (7 * i)
+        if b < 0x80:
+            return result, pos
+    return None, pos
 
 
-def _varint_size_and_bits(window: Column) -> tuple[Column, Column]:
-    """Byte count and raw value of the varint at the start of a 5-byte window.
+def decode_body(buf: bytes, kinds: tuple[str, ...], start: int = HEADER_BYTES) -> tuple[list, bool]:
+    """Field values of one Avro body in ``buf[start:]`` and whether it held exactly one record.
 
-    The size is null when all five bytes carry the continuation bit.
+    ``kinds`` lists the field types in schema order (``"string"`` or ``"int"``).
+    Strings must be valid UTF-8; ints keep Java's 32-bit wrap-around.
     """
-    b = [
-        F.shiftright(window, 8 * (_WINDOW_BYTES - 1 - i)).bitwiseAND(0xFF)
-        for i in range(_WINDOW_BYTES)
-    ]
-    size = F.when(b[0] < 0x80, 1)
-    for i in range(1, _WINDOW_BYTES):
-        size = size.when(b[i] < 0x80, i + 1)
-    bits = F.lit(0).cast("long")
-    for i in range(_WINDOW_BYTES):
-        part = F.shiftleft(b[i].bitwiseAND(0x7F), 7 * i)
-        bits = bits + (part if i == 0 else F.when(size > i, part).otherwise(0))
-    return size, bits
+    values: list = []
+    pos = start
+    for kind in kinds:
+        if kind == "string":
+            raw, pos = _read_varint(buf, pos, _LONG_VARINT_BYTES)
+            if raw is None:
+                return values, False
+            length = (raw >> 1) ^ -(raw & 1)
+            end = pos + length
+            if length < 0 or end > len(buf):
+                return values, False
+            try:
+                values.append(buf[pos:end].decode("utf-8"))
+            except UnicodeDecodeError:
+                return values, False
+            pos = end
+        else:
+            raw, pos = _read_varint(buf, pos, _INT_VARINT_BYTES)
+            if raw is None:
+                return values, False
+            low = raw & 0xFFFFFFFF
+            values.append((low >> 1) ^ -(low & 1))
+    return values, pos == len(buf)
+
+
+def _avro_kind(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.StringType):
+        return "string"
+    if isinstance(field.dataType, T.IntegerType):
+        return "int"
+    raise TypeError(f"unsupported Avro field type for {field.name}: {field.dataType}")
 
 
 def decode_record(
@@ -127,48 +159,42 @@ def decode_record(
     value_col: str,
     record: T.StructType,
     ok_col: str = "body_ok",
-    start: int = HEADER_BYTES + 1,
+    start: int = HEADER_BYTES,
 ) -> DataFrame:
-    """Decode the Avro body of ``value_col`` (from byte ``start``) into one column per field.
+    """Decode the Avro body of ``value_col`` (from byte offset ``start``) into one column per field.
 
     Adds the record's fields and ``ok_col``, which is true when the body holds
     exactly one record of ``record``: every varint well formed, no negative
     length, every string valid UTF-8, and no bytes cut short or left over.
-    Field columns of a body that is not ok hold whatever could be read and
-    should be ignored.
+    When it is false the field columns are null.
+
+    Decoding runs in ``mapInArrow``: each task turns whole Arrow batches of
+    its partition into typed columns, and the rows never leave the executor.
     """
-    tmp = "__avro"
-    value = F.col(value_col)
-    df = df.withColumn(f"{tmp}_pos", F.lit(start).cast("long")).withColumn(
-        f"{tmp}_ok", F.lit(True)
+    import pyarrow as pa
+
+    kinds = tuple(_avro_kind(f) for f in record.fields)
+    names = record.names
+    kept = [f for f in df.schema.fields if f.name not in names]
+    out_schema = T.StructType(
+        kept
+        + list(record.fields)
+        + [T.StructField(ok_col, T.BooleanType(), False)]
     )
-    for i, field in enumerate(record.fields):
-        pos = F.col(f"{tmp}_pos")
-        df = df.withColumn(f"{tmp}_w", _window(value, pos))
-        size, bits = _varint_size_and_bits(F.col(f"{tmp}_w"))
-        df = df.withColumn(f"{tmp}_size", size).withColumn(f"{tmp}_bits", bits)
-        size, bits = F.col(f"{tmp}_size"), F.col(f"{tmp}_bits")
-        if isinstance(field.dataType, T.StringType):
-            # A long: zig-zag decode of the raw bits.
-            length = F.shiftright(bits, 1).bitwiseXOR(-bits.bitwiseAND(1))
-            df = df.withColumn(f"{tmp}_len", length)
-            length = F.col(f"{tmp}_len")
-            data_start = pos + size
-            text = F.when(length >= 0, F.substr(value, data_start, length).cast("string"))
-            df = df.withColumn(field.name, text)
-            ok = size.isNotNull() & (length >= 0) & F.is_valid_utf8(F.col(field.name))
-            next_pos = data_start + length
-        elif isinstance(field.dataType, T.IntegerType):
-            # An int: the low 32 bits, zig-zag decoded.
-            low = bits.bitwiseAND(0xFFFFFFFF)
-            number = F.shiftright(low, 1).bitwiseXOR(-low.bitwiseAND(1))
-            df = df.withColumn(field.name, F.when(size.isNotNull(), number.cast("int")))
-            ok = size.isNotNull()
-            next_pos = pos + size
-        else:
-            raise TypeError(f"unsupported Avro field type for {field.name}: {field.dataType}")
-        df = df.withColumn(f"{tmp}_ok", F.col(f"{tmp}_ok") & F.coalesce(ok, F.lit(False)))
-        df = df.withColumn(f"{tmp}_pos", next_pos)
-    complete = F.col(f"{tmp}_pos") == F.octet_length(value) + 1
-    df = df.withColumn(ok_col, F.col(f"{tmp}_ok") & F.coalesce(complete, F.lit(False)))
-    return df.drop(f"{tmp}_pos", f"{tmp}_ok", f"{tmp}_w", f"{tmp}_size", f"{tmp}_bits", f"{tmp}_len")
+    arrow_types = [pa.string() if k == "string" else pa.int32() for k in kinds]
+
+    def decode_batches(batches):
+        for batch in batches:
+            columns = [[] for _ in kinds]
+            oks = []
+            for buf in batch.column(value_col).to_pylist():
+                values, ok = decode_body(buf, kinds, start) if buf is not None else ([], False)
+                oks.append(ok)
+                for i, column in enumerate(columns):
+                    column.append(values[i] if ok else None)
+            arrays = [batch.column(f.name) for f in kept]
+            arrays += [pa.array(c, type=t) for c, t in zip(columns, arrow_types)]
+            arrays.append(pa.array(oks, type=pa.bool_()))
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
+
+    return df.mapInArrow(decode_batches, out_schema)

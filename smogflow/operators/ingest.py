@@ -65,7 +65,8 @@ def classify_topic(
 
     ``envelopes`` holds rows shaped like a Kafka source (binary key and value,
     topic, partition, offset, timestamp), batch or streaming; ``registry`` is
-    the batch table of registered schemas.  The key becomes UTF-8 text.
+    the batch table of registered schemas.  The envelope columns are kept as
+    they are.
     """
     record = record or schemas.RECORD_OF_TOPIC[topic]
     ids = broadcast_if_small(registered_ids(registry, topic, record))
@@ -82,23 +83,30 @@ def classify_topic(
         .when(F.col("__registered_id").isNull(), F.lit(UNKNOWN_SCHEMA))
         .when(~F.col("__body_ok"), F.lit(BAD_BODY))
     )
-    return (
-        msgs.withColumn("reason", reason)
-        .withColumn("key", F.col("key").cast("string"))
-        .drop("__schema_id", "__registered_id", "__body_ok")
-    )
+    return msgs.withColumn("reason", reason).drop("__schema_id", "__registered_id", "__body_ok")
 
 
 def decoded(classified: DataFrame, record: T.StructType) -> DataFrame:
-    """Decodable messages as (partition, offset, timestamp, key, fields...)."""
+    """Decodable messages as (partition, offset, timestamp, key, fields...), key as text."""
     return classified.where(F.col("reason").isNull()).select(
-        "partition", "offset", "timestamp", "key", *[f.name for f in record.fields]
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").cast("string").alias("key"),
+        *[f.name for f in record.fields],
     )
 
 
 def errors(classified: DataFrame) -> DataFrame:
-    """Undecodable messages as (topic, partition, offset, timestamp, key, reason)."""
-    return classified.where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS)
+    """Undecodable messages as (topic, partition, offset, timestamp, key, reason), key as text."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").cast("string").alias("key"),
+        "reason",
+    )
 
 
 def decode_topic(envelopes: DataFrame, registry: DataFrame, topic: str) -> DataFrame:

@@ -13,8 +13,10 @@ bucket, and the exact range test runs after the equi-join.  A hot station is
 spread over its buckets instead of landing in one task; AQE's skew handling
 splits any bucket that is still too large.
 
-The streaming form keeps the plain range condition and a watermark on both
-inputs, which lets Spark drop join state older than the allowed lateness.
+The streaming form uses the same bucketed key, so a new row is only compared
+with the buffered rows of its own bucket, and puts a watermark on both inputs;
+the range condition on the event times lets Spark drop join state older than
+the allowed lateness.
 """
 
 from __future__ import annotations
@@ -57,17 +59,14 @@ def interval_join(
 ) -> DataFrame:
     """Inner join of rows with equal keys and times at most ``distance`` apart.
 
-    The two inputs must have disjoint column names.  Batch inputs use the
-    bucketed plan described above; streaming inputs get a ``lateness``
-    watermark on each side and use Spark's symmetric hash join.
+    The two inputs must have disjoint column names.  Both forms use the
+    bucketed plan described above; streaming inputs also get a ``lateness``
+    watermark on each side and run as Spark's symmetric hash join.
     """
-    if left.isStreaming or right.isStreaming:
+    streaming = left.isStreaming or right.isStreaming
+    if streaming:
         left = left.withWatermark(left_time, lateness)
         right = right.withWatermark(right_time, lateness)
-        cond = (F.col(left_key) == F.col(right_key)) & _within(
-            F.col(left_time), F.col(right_time), distance
-        )
-        return left.join(right, cond, "inner")
 
     d = _interval_micros(distance)
     width = 2 * d
