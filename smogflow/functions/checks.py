@@ -18,9 +18,9 @@ def is_coordinate(c: Column) -> Column:
 
 def is_day(c: Column) -> Column:
     """True for a real calendar day written dd/MM/yy (31/02/25 is not one)."""
-    return c.rlike(DAY_PATTERN) & F.try_to_date(c, F.lit(DAY_FORMAT)).isNotNull()
+    return c.rlike(DAY_PATTERN) & F.try_to_date(c, DAY_FORMAT).isNotNull()
 
 
 def day_stamp(ts: Column) -> Column:
     """The UTC day of an instant as dd/MM/yy, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), DAY_FORMAT)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), DAY_FORMAT)
