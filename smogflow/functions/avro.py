@@ -17,10 +17,18 @@ use.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-record reader below runs in Python workers.  Pickling this module's
+# functions by value ships them with the task, so executors need no copy of
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAGIC_BYTE = b"\x00"
 HEADER_BYTES = 5
 # Longest varints Avro allows: 10 bytes for a long (string lengths), 5 for an int.
