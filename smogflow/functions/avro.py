@@ -55,43 +55,80 @@ def _zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def varint(z: Column, max_bytes: int = _LONG_VARINT_BYTES) -> Column:
-    """Base-128 varint bytes of a non-negative long, low group first."""
-    z = z.cast("long")
-    n_bytes = F.lit(1)
-    for i in range(1, max_bytes):
-        n_bytes = n_bytes + F.when(F.shiftrightunsigned(z, 7 * i) > 0, 1).otherwise(0)
-    groups = []
-    for i in range(max_bytes):
-        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(0x7F)
-        group = F.when(n_bytes > i + 1, group.bitwiseOR(0x80)).otherwise(group)
-        groups.append(F.when(n_bytes > i, F.lpad(F.hex(group), 2, "0")))
-    return F.unhex(F.concat_ws("", *groups))
+def _byte(b: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(b), 2, "0"))
 
 
-def encode_string(s: Column) -> Column:
-    raw = s.cast("binary")
-    return F.concat(varint(_zigzag(F.octet_length(raw)), _LENGTH_VARINT_BYTES), raw)
+def _varint_length(z: Column, max_bytes: int) -> Column:
+    """Number of 7-bit groups needed for the non-negative long ``z``."""
+    n = F.lit(1)
+    for i in range(1, max_bytes):
+        n = n + F.when(F.shiftrightunsigned(z, 7 * i) > 0, 1).otherwise(0)
+    return n
 
 
-def encode_int(i: Column) -> Column:
-    return varint(_zigzag(i), _INT_VARINT_BYTES)
+def _varint_bytes(z: Column, n: Column, max_bytes: int) -> Column:
+    """The ``n`` varint bytes of ``z``, low group first.
+
+    Values below 128 (most readings and string lengths) take a one-byte path;
+    longer ones are packed big-endian into one long and hex-converted once.
+    """
+    packed = F.lit(0).cast("long")
+    for i in range(max_bytes):
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(0x7F)
+        byte = group + F.when(n > i + 1, 0x80).otherwise(0)
+        weight = F.pow(F.lit(256.0), n - (i + 1)).cast("long")
+        packed = packed + F.when(n > i, byte * weight).otherwise(0)
+    general = F.unhex(F.lpad(F.hex(packed), n * 2, "0"))
+    return F.when(z < 0x80, _byte(z)).otherwise(general)
 
 
-def encode_record(record: T.StructType, schema_id: int) -> Column:
-    """Framed Avro message for the record built from the same-named columns.
+def encode_record(
+    df: DataFrame, record: T.StructType, schema_id: int, name: str = "value"
+) -> DataFrame:
+    """Adds ``name``: the framed Avro message of the record built from the
+    same-named columns.  Null when any field is null, since the schemas declare
+    every field required.
 
-    Null when any field is null: the schemas declare every field required.
+    The encoding is staged as separate projections (zig-zag values, byte
+    counts, varint bytes, then one concatenation) so that each step refers to
+    the one before by column and the generated code stays small.
     """
-    parts = [header(schema_id)]
-    for field in record.fields:
-        if isinstance(field.dataType, T.StringType):
-            parts.append(encode_string(F.col(field.name)))
-        elif isinstance(field.dataType, T.IntegerType):
-            parts.append(encode_int(F.col(field.name)))
+    tmp = "__avro_enc"
+    zs, raws, widths = [], [], []
+    for i, field in enumerate(record.fields):
+        kind = _avro_kind(field)
+        if kind == "string":
+            raw = F.col(field.name).cast("binary")
+            raws.append(raw.alias(f"{tmp}_raw{i}"))
+            zs.append(_zigzag(F.octet_length(raw)).alias(f"{tmp}_z{i}"))
+            widths.append(_LENGTH_VARINT_BYTES)
         else:
-            raise TypeError(f"unsupported Avro field type for {field.name}: {field.dataType}")
-    return F.concat(*parts)
+            raws.append(None)
+            zs.append(_zigzag(F.col(field.name)).alias(f"{tmp}_z{i}"))
+            widths.append(_INT_VARINT_BYTES)
+    staged = df.select("*", *[r for r in raws if r is not None], *zs)
+    staged = staged.select(
+        "*",
+        *[
+            _varint_length(F.col(f"{tmp}_z{i}"), widths[i]).alias(f"{tmp}_n{i}")
+            for i in range(len(widths))
+        ],
+    )
+    staged = staged.select(
+        "*",
+        *[
+            _varint_bytes(F.col(f"{tmp}_z{i}"), F.col(f"{tmp}_n{i}"), widths[i]).alias(f"{tmp}_v{i}")
+            for i in range(len(widths))
+        ],
+    )
+    parts = [header(schema_id)]
+    for i, raw in enumerate(raws):
+        parts.append(F.col(f"{tmp}_v{i}"))
+        if raw is not None:
+            parts.append(F.col(f"{tmp}_raw{i}"))
+    temporary = [c for c in staged.columns if c.startswith(tmp)]
+    return staged.select("*", F.concat(*parts).alias(name)).drop(*temporary)
 
 
 # --------------------------------------------------------------------------

@@ -129,9 +129,9 @@ def avro_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     complete = gas.where(
         F.greatest(*[F.col(c).isNull().cast("int") for c in schemas.GAS_FIELDS]) == 0
     )
-    framed = complete.select(
-        "seq", avro.encode_record(schemas.GAS_RECORD, schemas.GAS_SCHEMA_ID).alias("value")
-    )
+    framed = avro.encode_record(
+        complete.select("seq", *schemas.GAS_FIELDS), schemas.GAS_RECORD, schemas.GAS_SCHEMA_ID
+    ).select("seq", "value")
     back = avro.decode_record(framed, "value", schemas.GAS_RECORD)
     return back.select("seq", *schemas.GAS_FIELDS)
 
@@ -151,11 +151,12 @@ def framed_messages(readings: DataFrame, topic: str) -> tuple[DataFrame, DataFra
     schema_id = schemas.GAS_SCHEMA_ID if topic == schemas.GAS_TOPIC else schemas.PM_SCHEMA_ID
     complete = F.greatest(*[F.col(f.name).isNull().cast("int") for f in record.fields]) == 0
     flagged = readings.withColumn("__complete", complete)
-    messages = flagged.where("__complete").select(
+    encoded = avro.encode_record(flagged.where("__complete"), record, schema_id)
+    messages = encoded.select(
         "seq",
         F.lit(topic).alias("topic"),
         F.col("stationId").cast("binary").alias("key"),
-        avro.encode_record(record, schema_id).alias("value"),
+        "value",
         F.col("event_time").alias("timestamp"),
     )
     rejects = flagged.where(~F.col("__complete")).drop("__complete")

@@ -22,8 +22,8 @@ def test_pm_and_gas_bodies_match_the_avro_library(spark):
         [("E7", "1.5", "2.5", "Ptuj", "01/01/24", "01/01/24", 101, 49, 39)],
         schema=schemas.GAS_RECORD,
     )
-    pm_value = pm.select(avro.encode_record(schemas.PM_RECORD, 1).alias("v")).first().v
-    gas_value = gas.select(avro.encode_record(schemas.GAS_RECORD, 2).alias("v")).first().v
+    pm_value = avro.encode_record(pm, schemas.PM_RECORD, 1).first().value
+    gas_value = avro.encode_record(gas, schemas.GAS_RECORD, 2).first().value
     assert bytes(pm_value).hex() == "0000000001" + PM_BODY
     assert bytes(gas_value).hex() == "0000000002" + GAS_BODY
 
@@ -36,13 +36,34 @@ def test_round_trip_keeps_awkward_values(spark):
         ("E3", "", "NaN", "x" * 300, "", "", 8191, 8192, -65),
     ]
     df = spark.createDataFrame(rows, schema=schemas.GAS_RECORD)
-    framed = df.select(avro.encode_record(schemas.GAS_RECORD, 2).alias("value"))
+    framed = avro.encode_record(df, schemas.GAS_RECORD, 2).select("value")
     back = avro.decode_record(framed, "value", schemas.GAS_RECORD)
     assert all(r.body_ok for r in back.collect())
     got = sorted(tuple(r[f] for f in schemas.GAS_FIELDS) for r in back.collect())
     assert got == sorted(rows)
 
 
+def test_varints_of_every_width_match_a_plain_encoder(spark):
+    def zigzag(n):
+        return (n << 1) ^ (n >> 63)
+
+    def varint(z):
+        out = bytearray()
+        while True:
+            low, z = z & 0x7F, z >> 7
+            out.append(low | (0x80 if z else 0))
+            if not z:
+                return bytes(out)
+
+    numbers = [0, 1, -1, 63, -64, 64, -65, 8191, 8192, -8193, 2**20, 2**27, 2**31 - 1, -(2**31)]
+    rows = [(f"E{n}", "x" * (abs(n) % 300), "", "b", "c", "d", n, n, n) for n in numbers]
+    df = spark.createDataFrame(rows, schema=schemas.GAS_RECORD)
+    for r in avro.encode_record(df, schemas.GAS_RECORD, 2).collect():
+        body = b"".join(varint(zigzag(len(x.encode()))) + x.encode() for x in r[:6])
+        body += b"".join(varint(zigzag(x) & (2**64 - 1)) for x in r[6:9])
+        assert bytes(r.value) == bytes.fromhex("0000000002") + body
+
+
 def test_decode_body_rejects_damaged_bodies():
     kinds = ("string", "int")
     good = bytes.fromhex("0000000001") + b"\x04E7" + b"\x16"
