@@ -9,8 +9,8 @@ Encoding is written with built-in column functions (shifts, ``hex``,
 ``unhex``, ``concat`` on binary), so it runs inside whole-stage codegen on the
 executors.  Decoding needs a loop over variable-length fields, which column
 expressions can only spell out as a chain that grows with every field; it
-runs instead as an Arrow-batched ``mapInArrow`` step with a small per-record
-reader.  Neither direction needs the spark-avro package.  Only flat records of
+runs instead as an Arrow-batched ``mapInArrow`` step that reads all messages
+of a batch in lock-step with numpy.  Neither direction needs the spark-avro package.  Only flat records of
 ``string`` and ``int`` fields are supported, which is what the sensor schemas
 use.
 """
@@ -199,6 +199,81 @@ def _avro_kind(field: T.StructField) -> str:
     raise TypeError(f"unsupported Avro field type for {field.name}: {field.dataType}")
 
 
+def decode_bodies(values, kinds: tuple[str, ...], start: int = HEADER_BYTES):
+    """Decode a whole Arrow binary array of framed messages at once.
+
+    Returns (one Arrow array per field, numpy bool array ``ok``); fields are
+    null where ``ok`` is false.  Every message is read field by field in
+    lock-step with numpy: a varint is at most ten byte reads over the whole
+    batch, and each string column is one gather from the batch's data buffer.
+    The result equals ``decode_body`` applied to each message.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    n = len(values)
+    offset_type = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    _, offsets_buf, data_buf = values.buffers()
+    offsets = np.frombuffer(offsets_buf, dtype=offset_type)[values.offset : values.offset + n + 1]
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, np.uint8)
+    padded = np.concatenate([data, np.zeros(_LONG_VARINT_BYTES + 1, np.uint8)])
+    begin = offsets[:-1].astype(np.int64)
+    end = offsets[1:].astype(np.int64)
+    ok = ~np.asarray(values.is_null().to_numpy(zero_copy_only=False)) & (end - begin >= start)
+    pos = begin + start
+    columns = []
+    for kind in kinds:
+        max_bytes = _LONG_VARINT_BYTES if kind == "string" else _INT_VARINT_BYTES
+        raw = np.zeros(n, np.uint64)
+        size = np.zeros(n, np.int64)
+        done = np.zeros(n, bool)
+        for k in range(max_bytes):
+            at = pos + k
+            active = ok & ~done & (at < end)
+            b = padded[np.where(active, at, len(padded) - 1)].astype(np.uint64)
+            raw |= np.where(active, (b & np.uint64(0x7F)) << np.uint64(7 * k), np.uint64(0))
+            finished = active & (b < 0x80)
+            size[finished] = k + 1
+            done |= finished
+        ok &= done
+        pos = pos + size
+        if kind == "string":
+            length = (raw >> np.uint64(1)).astype(np.int64) ^ -(raw & np.uint64(1)).astype(np.int64)
+            ok &= (length >= 0) & (length <= end - pos)
+            length = np.where(ok, length, 0)
+            out_offsets = np.zeros(n + 1, np.int64)
+            np.cumsum(length, out=out_offsets[1:])
+            gather = np.repeat(pos - out_offsets[:-1], length) + np.arange(out_offsets[-1])
+            text = pa.LargeStringArray.from_buffers(
+                n, pa.py_buffer(out_offsets), pa.py_buffer(data[gather].tobytes())
+            )
+            try:
+                text.validate(full=True)
+            except pa.ArrowInvalid:
+                for i in np.nonzero(ok)[0]:
+                    try:
+                        data[pos[i] : pos[i] + length[i]].tobytes().decode("utf-8")
+                    except UnicodeDecodeError:
+                        ok[i] = False
+            columns.append(text)
+            pos = pos + length
+        else:
+            low = raw & np.uint64(0xFFFFFFFF)
+            number = (low >> np.uint64(1)).astype(np.int64) ^ -(low & np.uint64(1)).astype(np.int64)
+            columns.append(number.astype(np.int32))
+    ok &= pos == end
+    mask = pa.array(ok)
+    arrays = []
+    for kind, column in zip(kinds, columns):
+        if kind == "string":
+            good = pc.if_else(mask, column, pa.nulls(n, pa.large_string())).cast(pa.string())
+        else:
+            good = pa.array(column, type=pa.int32(), mask=~ok)
+        arrays.append(good)
+    return arrays, ok
+
+
 def decode_record(
     df: DataFrame,
     value_col: str,
@@ -213,8 +288,9 @@ def decode_record(
     length, every string valid UTF-8, and no bytes cut short or left over.
     When it is false the field columns are null.
 
-    Decoding runs in ``mapInArrow``: each task turns whole Arrow batches of
-    its partition into typed columns, and the rows never leave the executor.
+    Decoding runs in ``mapInArrow``: each task decodes whole Arrow batches of
+    its partition with numpy (``decode_bodies``), and the rows never leave the
+    executor.
     """
     import pyarrow as pa
 
@@ -222,24 +298,13 @@ def decode_record(
     names = record.names
     kept = [f for f in df.schema.fields if f.name not in names]
     out_schema = T.StructType(
-        kept
-        + list(record.fields)
-        + [T.StructField(ok_col, T.BooleanType(), False)]
+        kept + list(record.fields) + [T.StructField(ok_col, T.BooleanType(), False)]
     )
-    arrow_types = [pa.string() if k == "string" else pa.int32() for k in kinds]
 
     def decode_batches(batches):
         for batch in batches:
-            columns = [[] for _ in kinds]
-            oks = []
-            for buf in batch.column(value_col).to_pylist():
-                values, ok = decode_body(buf, kinds, start) if buf is not None else ([], False)
-                oks.append(ok)
-                for i, column in enumerate(columns):
-                    column.append(values[i] if ok else None)
-            arrays = [batch.column(f.name) for f in kept]
-            arrays += [pa.array(c, type=t) for c, t in zip(columns, arrow_types)]
-            arrays.append(pa.array(oks, type=pa.bool_()))
+            fields, ok = decode_bodies(batch.column(value_col), kinds, start)
+            arrays = [batch.column(f.name) for f in kept] + fields + [pa.array(ok, type=pa.bool_())]
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
 
     return df.mapInArrow(decode_batches, out_schema)

@@ -137,3 +137,31 @@ def test_good_and_error_rows_equal_the_input(spark, damaged):
 def test_schema_id_is_read_big_endian(spark):
     df = spark.createDataFrame([(bytes.fromhex("0000000102"),)], "v binary")
     assert df.select(avro.frame_schema_id(F.col("v")).alias("id")).first().id == 258
+
+
+def test_batch_decoder_equals_the_record_reader():
+    import random
+
+    import pyarrow as pa
+
+    rng = random.Random(11)
+    kinds = ("string",) * 6 + ("int",) * 3
+    good = bytes.fromhex("0000000002" + GAS_BODY)
+    # Made-up damaged messages: cut, overwritten and extended copies of one good body.
+    messages = [good, None, b"", good[:5], good[:4]]
+    for _ in range(3000):
+        v = bytearray(good)
+        op = rng.random()
+        if op < 0.3:
+            del v[rng.randrange(5, len(v)) :]
+        elif op < 0.6:
+            v[rng.randrange(len(v))] = rng.randrange(256)
+        elif op < 0.8:
+            v += bytes([rng.randrange(256)])
+        messages.append(bytes(v))
+    for values in (pa.array(messages, type=pa.binary()), pa.array(messages, type=pa.binary()).slice(7, 900)):
+        fields, ok = avro.decode_bodies(values, kinds)
+        for i, v in enumerate(values.to_pylist()):
+            want, want_ok = avro.decode_body(v, kinds) if v is not None else ([], False)
+            assert bool(ok[i]) == want_ok
+            assert [f[i].as_py() for f in fields] == (want if want_ok else [None] * len(kinds))
