@@ -9,24 +9,39 @@ from smogflow import schemas
 from smogflow.operators import cleaning
 from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
+from smogflow.streaming.sinks import path_exists
 
 
-def validate_readings(checked: DataFrame, clean_folder: str, quarantine_folder: str) -> None:
-    """Write rows without a reason to ``clean_folder`` and the others, with their
-    reason, to ``quarantine_folder``; together they hold every input row once."""
-    clean, quarantined = cleaning.split_quarantine(checked)
-    clean.write.mode("overwrite").parquet(clean_folder)
-    quarantined.write.mode("overwrite").parquet(quarantine_folder)
+def validate_readings(checked: DataFrame, folder: str) -> tuple[str, str]:
+    """Write the checked rows once, split by outcome: rows without a reason go
+    to the clean table ``<folder>/outcome=clean``, the others, with their reason,
+    to the quarantine output ``<folder>/outcome=quarantine``.
+
+    One scan and one write: the outcome is a partition column, so the two
+    outputs never need the input computed twice.  Returns (clean, quarantine)
+    paths.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        folder
+    )
+    return f"{folder}/outcome=clean", f"{folder}/outcome=quarantine"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def _validate(spark: SparkSession, folder: str, table: str, fields: tuple[str, ...]) -> DataFrame:
     run = run_folder(spark, f"validate_{table}")
     checked = cleaning.with_quarantine_reason(read_table(spark, folder, table), fields)
-    validate_readings(checked, f"{run}/clean", f"{run}/quarantine")
-    clean = spark.read.parquet(f"{run}/clean").select(
-        "seq", F.lit(None).cast("string").alias("reason")
-    )
-    return clean.unionByName(spark.read.parquet(f"{run}/quarantine").select("seq", "reason"))
+    clean_path, quarantine_path = validate_readings(checked, f"{run}/validated")
+    schema = checked.schema
+    clean = _read_or_empty(spark, clean_path, schema).select("seq", "reason")
+    quarantined = _read_or_empty(spark, quarantine_path, schema).select("seq", "reason")
+    return clean.unionByName(quarantined)
 
 
 def _reason_sql(table: str, fields: tuple[str, ...]) -> str:
