@@ -79,7 +79,7 @@ def pm10_max_job(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         jobs.changelog_writer(top, out, f"{run}/checkpoint", "pm10_max_job", print_to_console=True)
     )
-    return spark.table("pm10_max") if spark.catalog.tableExists("pm10_max") else out.table()
+    return out.table()
 
 
 def _joined_messages(gas: DataFrame, pm: DataFrame) -> DataFrame:
@@ -142,7 +142,10 @@ def avg_pm10_table_job(spark: SparkSession, folder: str, compact_every: int = 10
         view_name="avgpm10",
     )
     averages = jobs.running_average(_decoded(spark, folder, schemas.PM_TOPIC))
-    run_available(jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avg_pm10_table_job"))
+    query = run_available(
+        jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avg_pm10_table_job")
+    )
+    table.compact_through_last(query)
     return table.table()
 
 

@@ -125,7 +125,8 @@ def avg_pm10_table(spark: SparkSession, folder: str, compact_every: int = 10) ->
         view_name="avgpm10",
     )
     averages = jobs.running_average(read_table_stream(spark, folder, "pm_readings"))
-    run_available(jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avgpm10"))
+    query = run_available(jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avgpm10"))
+    table.compact_through_last(query)
     return table.table()
 
 

@@ -128,6 +128,14 @@ class ChangelogFolder:
                 delete_path(self.spark, old)
         self._written = {target}
 
+    def compact_through_last(self, query) -> None:
+        """Compact through the last batch a finished query wrote, if it wrote any."""
+        progress = query.lastProgress
+        if progress is not None and path_exists(self.spark, self.updates_path):
+            self.compact(int(progress["batchId"]))
+            if self.view_name:
+                self.register(self.view_name)
+
     def register(self, name: str) -> None:
         """Make the current table queryable as ``name`` in SQL.
 
