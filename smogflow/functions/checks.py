@@ -10,6 +10,11 @@ COORDINATE_PATTERN = r"^-?[0-9]+\.[0-9]+$"
 # A sensor-local day as dd/MM/yy, two digits each.
 DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
 DAY_FORMAT = "dd/MM/yy"
+# The same day as some sensors write it: yyyy-MM-dd.
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_FORMAT = "yyyy-MM-dd"
+# The sensors' clock: Central European time (UTC+1, UTC+2 in summer).
+SENSOR_TIME_ZONE = "Europe/Ljubljana"
 
 
 def is_coordinate(c: Column) -> Column:
@@ -24,3 +29,16 @@ def is_day(c: Column) -> Column:
 def day_stamp(ts: Column) -> Column:
     """The UTC day of an instant as dd/MM/yy, whatever the session time zone."""
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), DAY_FORMAT)
+
+
+def sensor_day(day_text: Column, event_time: Column, time_zone: str = SENSOR_TIME_ZONE) -> Column:
+    """The sensor-local calendar day of a reading as a DATE.
+
+    Read from the day text (``dd/MM/yy`` or ``yyyy-MM-dd``); when the text is
+    missing or not a real day, the record time in the sensors' time zone.
+    """
+    from_text = F.when(
+        day_text.rlike(DAY_PATTERN), F.try_to_date(day_text, DAY_FORMAT)
+    ).when(day_text.rlike(ISO_DAY_PATTERN), F.try_to_date(day_text, ISO_DAY_FORMAT))
+    from_clock = F.to_date(F.from_utc_timestamp(event_time, time_zone))
+    return F.coalesce(from_text, from_clock)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogflow.functions.checks import sensor_day
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
 
@@ -69,3 +70,29 @@ def max_pm10_alerts(pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) -> Dat
 def avg_pm10_by_location(pm: DataFrame) -> DataFrame:
     """Average PM10 per place over all time."""
     return average_per_key(pm, "stationLocation", "pm10", "averagePM10")
+
+
+def daily_pm10_summary(pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) -> DataFrame:
+    """Per place and sensor-local day: readings, sensor faults, and the minimum,
+    maximum and mean of the valid PM10 readings, plus how many were above
+    ``threshold``.
+
+    A reading of zero or below (the sensors write -999 and 0 for faults) counts
+    as a fault and is left out of the minimum, maximum and mean.  Grouping by
+    (place, day) spreads a hot place over its days, and every aggregate is
+    combined map-side.
+    """
+    rows = pm.where(F.col("stationLocation").isNotNull()).select(
+        "stationLocation",
+        sensor_day(F.col("dateFrom"), F.col("event_time")).alias("day"),
+        "pm10",
+    )
+    valid = F.when(F.col("pm10") > 0, F.col("pm10"))
+    return rows.groupBy("stationLocation", "day").agg(
+        F.count("pm10").alias("readings"),
+        F.count(F.when(F.col("pm10") <= 0, 1)).alias("faults"),
+        F.min(valid).alias("min_pm10"),
+        F.max(valid).alias("max_pm10"),
+        F.avg(valid).alias("mean_pm10"),
+        F.count(F.when(F.col("pm10") > F.lit(threshold), 1)).alias("above_threshold"),
+    )

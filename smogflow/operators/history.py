@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogflow.operators.changelog import DEFAULT_CHUNK_WIDTH, running_aggregates
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
 
@@ -64,3 +65,40 @@ def stations_with_several_places(*histories: DataFrame) -> DataFrame:
     return per_station.where(F.col("places") >= 2).select(
         "stationId", "places", "first_seen", "last_seen"
     )
+
+
+def alert_episodes(
+    pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD, chunk_width: int = DEFAULT_CHUNK_WIDTH
+) -> DataFrame:
+    """(key, start_seq, end_seq, start_time, end_time, readings, peak_pm10): each
+    maximal run of a place's consecutive readings (in seq order) above ``threshold``.
+
+    A reading at or below the threshold breaks a run; the running count of
+    breaks (the chunked running sum, so a hot place is split into chunks) is
+    the same for every reading of one run, which then groups by (place, breaks)
+    with partial aggregates.
+    """
+    rows = pm.where(F.col("stationLocation").isNotNull() & F.col("pm10").isNotNull()).select(
+        F.col("stationLocation").alias("key"),
+        "seq",
+        "event_time",
+        "pm10",
+        F.when(F.col("pm10") > F.lit(threshold), 0).otherwise(1).alias("breaks"),
+    )
+    counted = running_aggregates(rows, "key", "seq", "breaks", ("sum",), chunk_width)
+    above = counted.where(F.col("breaks") == 0)
+    episodes = above.groupBy("key", F.col("running_sum").alias("run")).agg(
+        F.min(F.struct("seq", "event_time")).alias("first"),
+        F.max(F.struct("seq", "event_time")).alias("last"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("pm10").alias("peak_pm10"),
+    )
+    return episodes.select(
+        "key",
+        F.col("first.seq").alias("start_seq"),
+        F.col("last.seq").alias("end_seq"),
+        F.col("first.event_time").alias("start_time"),
+        F.col("last.event_time").alias("end_time"),
+        "readings",
+        "peak_pm10",
+    )

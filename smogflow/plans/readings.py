@@ -99,6 +99,35 @@ def avg_pm10_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.avg_pm10_by_location(_pm(spark, folder))
 
 
+DAILY_PM10_SUMMARY_SQL = """
+SELECT stationLocation, day,
+       count(pm10) AS readings,
+       count(*) FILTER (WHERE pm10 <= 0) AS faults,
+       min(pm10) FILTER (WHERE pm10 > 0) AS min_pm10,
+       max(pm10) FILTER (WHERE pm10 > 0) AS max_pm10,
+       avg(pm10) FILTER (WHERE pm10 > 0) AS mean_pm10,
+       count(*) FILTER (WHERE pm10 > 10) AS above_threshold
+FROM (
+  SELECT stationLocation, pm10,
+         coalesce(
+           CASE WHEN regexp_matches(dateFrom, '^[0-9]{2}/[0-9]{2}/[0-9]{2}$')
+                THEN CAST(try_strptime(dateFrom, '%d/%m/%y') AS DATE) END,
+           CASE WHEN regexp_matches(dateFrom, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN CAST(try_strptime(dateFrom, '%Y-%m-%d') AS DATE) END,
+           CAST(timezone('Europe/Ljubljana', event_time) AS DATE)) AS day
+  FROM pm_readings
+  WHERE stationLocation IS NOT NULL
+)
+GROUP BY stationLocation, day
+"""
+
+
+def daily_pm10_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place and sensor-local day: readings, faults, min/max/mean of valid
+    PM10 and how many readings were above 10."""
+    return aggregates.daily_pm10_summary(_pm(spark, folder))
+
+
 # --- per-record changelogs ------------------------------------------------------------
 
 COUNT_CHANGELOG_SQL = """
@@ -282,6 +311,29 @@ def station_location_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.stations_with_several_places(_gas(spark, folder), _pm(spark, folder))
 
 
+ALERT_EPISODES_SQL = """
+SELECT key, min(seq) AS start_seq, max(seq) AS end_seq,
+       arg_min(event_time, seq) AS start_time, arg_max(event_time, seq) AS end_time,
+       count(*) AS readings, max(pm10) AS peak_pm10
+FROM (
+  SELECT stationLocation AS key, seq, event_time, pm10,
+         sum(CASE WHEN pm10 > 10 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY stationLocation ORDER BY seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM pm_readings
+  WHERE stationLocation IS NOT NULL AND pm10 IS NOT NULL
+)
+WHERE pm10 > 10
+GROUP BY key, run
+"""
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of a place's consecutive PM readings above 10: when it started and
+    ended, how many readings it held and its peak."""
+    return history.alert_episodes(_pm(spark, folder))
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"

@@ -15,6 +15,7 @@ CASES = [
     (readings.max_pm10_by_location, readings.MAX_PM10_BY_LOCATION_SQL),
     (readings.max_pm10_alerts, readings.MAX_PM10_ALERTS_SQL),
     (readings.avg_pm10_by_location, readings.AVG_PM10_BY_LOCATION_SQL),
+    (readings.daily_pm10_summary, readings.DAILY_PM10_SUMMARY_SQL),
     (readings.count_changelog, readings.COUNT_CHANGELOG_SQL),
     (readings.max_pm10_changelog, readings.MAX_PM10_CHANGELOG_SQL),
     (readings.avg_pm10_changelog, readings.AVG_PM10_CHANGELOG_SQL),
@@ -23,6 +24,7 @@ CASES = [
     (readings.join_all_measurements, readings.JOIN_ALL_MEASUREMENTS_SQL),
     (readings.join_location_mismatch, readings.JOIN_LOCATION_MISMATCH_SQL),
     (readings.pm10_alert_onsets, readings.PM10_ALERT_ONSETS_SQL),
+    (readings.alert_episodes, readings.ALERT_EPISODES_SQL),
     (readings.latest_pm10_per_station, readings.LATEST_PM10_PER_STATION_SQL),
     (readings.station_location_changes, readings.STATION_LOCATION_CHANGES_SQL),
     (readings.dedupe_gas_readings, readings.DEDUPE_GAS_READINGS_SQL),
