@@ -8,7 +8,9 @@ the shuffle, not a third of the data in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogflow.functions.checks import sensor_day
@@ -20,9 +22,19 @@ def count_per_key(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("key").agg(F.count(F.lit(1)).cast("string").alias("value"))
 
 
+def reduce_per_key(keyed: DataFrame, reducer: Callable[[Column], Column] = F.max) -> DataFrame:
+    """(key, value): each key's values combined with ``reducer``.
+
+    ``reducer`` is an aggregate function of a column (``F.max``, ``F.min``,
+    ``F.sum``, ``F.bit_or``, ...).  Built-in aggregates are combined map-side
+    before the shuffle.
+    """
+    return keyed.groupBy("key").agg(reducer(F.col("value")).alias("value"))
+
+
 def max_per_key(keyed: DataFrame) -> DataFrame:
     """(key, value): the largest value per key (the reduce with ``max``)."""
-    return keyed.groupBy("key").agg(F.max("value").alias("value"))
+    return reduce_per_key(keyed, F.max)
 
 
 def above_threshold(table: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) -> DataFrame:

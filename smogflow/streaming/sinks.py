@@ -155,3 +155,28 @@ def append_to_folder(df: DataFrame, folder: str, checkpoint: str, name: str):
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
+
+
+def kafka_writer(
+    df: DataFrame,
+    bootstrap_servers: str,
+    topic: str,
+    checkpoint: str,
+    name: str,
+    output_mode: str = "append",
+):
+    """A writer that publishes ``key`` and ``value`` columns to a Kafka topic.
+
+    Use ``output_mode="update"`` for an aggregate's changelog: each micro-batch
+    sends the keys it changed, and a null value is a tombstone.  The Kafka sink
+    delivers at least once, so consumers fold updates latest-per-key.
+    """
+    return (
+        df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        .writeStream.format("kafka")
+        .outputMode(output_mode)
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+    )

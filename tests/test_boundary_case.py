@@ -86,3 +86,9 @@ def test_deletes_fold_away(spark):
     )
     got = [(r.key, r.value) for r in changelog.fold_changelog(updates, ["key"], ["seq"]).collect()]
     assert got == [("b", 1)]
+
+
+def test_reducer_is_a_parameter(spark):
+    keyed = rekey.rekey_pm(pm_df(spark))
+    lowest = {r.key: r.value for r in aggregates.reduce_per_key(keyed, F.min).collect()}
+    assert lowest == {"Ptuj": 5, "Koper": 3, "NG Grčna": 29}
