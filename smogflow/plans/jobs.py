@@ -19,7 +19,14 @@ from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
 from smogflow.sources.topics import read_topic_export
 from smogflow.streaming import jobs
-from smogflow.streaming.runner import RowBudget, await_all, run_available, run_until, start_all
+from smogflow.streaming.runner import (
+    RowBudget,
+    await_all,
+    run_available,
+    run_until,
+    start_all,
+    start_preview,
+)
 from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
 
 
@@ -235,8 +242,10 @@ def gas_stream_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = _decodable(spark, folder, schemas.GAS_TOPIC, max_files_per_trigger=1).select(
         "partition", "offset", *schemas.GAS_FIELDS
     )
-    query = jobs.preview_writer(
-        rows, f"{run}/out", f"{run}/checkpoint", budget, ["offset", "partition"], "gas_stream_preview"
-    ).start()
+    query = start_preview(
+        jobs.preview_writer(
+            rows, f"{run}/out", f"{run}/checkpoint", budget, ["offset", "partition"], "gas_stream_preview"
+        )
+    )
     run_until(query, budget)
     return spark.read.parquet(f"{run}/out").select("partition", "offset", *schemas.GAS_FIELDS)

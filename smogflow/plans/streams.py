@@ -17,7 +17,7 @@ from smogflow.session import run_folder
 from smogflow.sources.tables import read_table_stream
 from smogflow.sources.topics import key_text, read_topic_export
 from smogflow.streaming import jobs
-from smogflow.streaming.runner import RowBudget, run_available, run_until
+from smogflow.streaming.runner import RowBudget, run_available, run_until, start_preview
 from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
 
 TOPIC_SCAN_SQL = """
@@ -91,7 +91,7 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
         ["seq"],
         "stream_preview",
     )
-    query = writer.start()
+    query = start_preview(writer)
     run_until(query, budget)
     return spark.read.schema(schemas.GAS_HISTORY).parquet(f"{run}/out").select(
         *schemas.GAS_HISTORY.names

@@ -68,6 +68,15 @@ class RowBudget:
             self.reached.set()
 
 
+def start_preview(writer: DataStreamWriter, wait_for_data: bool = False) -> StreamingQuery:
+    """Start a preview query.  By default it ends once it has caught up with the
+    input (``availableNow``); with ``wait_for_data`` it keeps polling a live
+    source until its row budget is spent."""
+    if not wait_for_data:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_until(query: StreamingQuery, budget: RowBudget, poll_seconds: float = 0.2) -> None:
     """Wait until ``budget`` is used up or the query ends, then stop the query."""
     try:

@@ -117,3 +117,30 @@ def test_stream_of_whole_history_equals_batch_count(spark, scratch):
     source = write_one_file_per_row(spark, df, f"{scratch}/src")
     result = run_gas_count(spark, source, f"{scratch}/run")
     assert [(r.key, r.value) for r in result.collect()] == [("Ptuj", "3")]
+
+
+def test_preview_of_a_short_stream_ends_with_all_rows(spark, scratch):
+    from smogflow.streaming.runner import RowBudget, run_until, start_preview
+
+    source = write_one_file_per_row(spark, gas_df(spark), f"{scratch}/gas")
+    budget = RowBudget(10)
+    stream = read_parts_stream(spark, source, schemas.GAS_HISTORY, max_files_per_trigger=1)
+    query = start_preview(
+        jobs.preview_writer(stream, f"{scratch}/out", f"{scratch}/ckpt", budget, ["seq"], "preview")
+    )
+    run_until(query, budget)
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
+
+
+def test_preview_stops_after_its_budget(spark, scratch):
+    from smogflow.streaming.runner import RowBudget, run_until, start_preview
+
+    source = write_one_file_per_row(spark, pm_df(spark), f"{scratch}/pm")
+    budget = RowBudget(3)
+    stream = read_parts_stream(spark, source, schemas.PM_HISTORY, max_files_per_trigger=1)
+    query = start_preview(
+        jobs.preview_writer(stream, f"{scratch}/out", f"{scratch}/ckpt", budget, ["seq"], "preview3")
+    )
+    run_until(query, budget)
+    assert not query.isActive
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
