@@ -102,3 +102,51 @@ def alert_episodes(
         "readings",
         "peak_pm10",
     )
+
+
+def arrival_delays(
+    readings: DataFrame,
+    order: str = "seq",
+    time: str = "event_time",
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+) -> DataFrame:
+    """Adds ``delay_seconds``: how far a row's time lies below the highest time
+    read before it (in ``order``), or 0 when it is the newest so far.
+
+    The highest earlier time is a running maximum over the whole table in
+    arrival order.  It is computed in chunks of ``order`` (no single task sees
+    more than one chunk), with the chunk maxima carried forward.
+    """
+    rows = readings.where(F.col(time).isNotNull()).withColumn("__all", F.lit(0))
+    running = running_aggregates(rows, "__all", order, time, ("max",), chunk_width)
+    delay = F.unix_micros(F.col("running_max")) - F.unix_micros(F.col(time))
+    return running.withColumn("delay_seconds", (delay / 1_000_000).cast("double")).drop(
+        "__all", "running_max"
+    )
+
+
+def late_arrival_report(
+    histories: dict[str, DataFrame],
+    allowance_seconds: int = 24 * 3600,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+) -> DataFrame:
+    """(topic, day, rows, late_rows, max_delay_seconds) per topic and UTC day of the record time.
+
+    A row is late when its time is more than ``allowance_seconds`` below the
+    highest time read before it from its own topic: the rows a streaming job
+    with that allowed lateness may drop.
+    """
+    out = None
+    for topic, df in histories.items():
+        delays = arrival_delays(df.select("seq", "event_time"), chunk_width=chunk_width)
+        part = delays.select(
+            F.lit(topic).alias("topic"),
+            F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("event_time"))).alias("day"),
+            "delay_seconds",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("delay_seconds") > allowance_seconds, 1)).alias("late_rows"),
+        F.max("delay_seconds").alias("max_delay_seconds"),
+    )

@@ -334,6 +334,34 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return history.alert_episodes(_pm(spark, folder))
 
 
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT topic, day, count(*) AS rows,
+       count(*) FILTER (WHERE delay_seconds > 86400) AS late_rows,
+       max(delay_seconds) AS max_delay_seconds
+FROM (
+  SELECT topic, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         (epoch_us(max(event_time) OVER (PARTITION BY topic ORDER BY seq
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - epoch_us(event_time)) / 1e6
+           AS delay_seconds
+  FROM (
+    SELECT 'sensor-gas' AS topic, seq, event_time FROM gas_readings
+    UNION ALL
+    SELECT 'sensor-pm' AS topic, seq, event_time FROM pm_readings
+  )
+  WHERE event_time IS NOT NULL
+)
+GROUP BY topic, day
+"""
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and day: rows, rows more than 24 hours behind the newest record
+    read before them, and the largest delay, in seconds."""
+    return history.late_arrival_report(
+        {schemas.GAS_TOPIC: _gas(spark, folder), schemas.PM_TOPIC: _pm(spark, folder)}
+    )
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"
