@@ -56,20 +56,26 @@ def interval_join(
     right_time: str,
     distance: str,
     lateness: str = ALLOWED_LATENESS,
+    bucket_factor: int = 2,
 ) -> DataFrame:
     """Inner join of rows with equal keys and times at most ``distance`` apart.
 
     The two inputs must have disjoint column names.  Both forms use the
     bucketed plan described above; streaming inputs also get a ``lateness``
     watermark on each side and run as Spark's symmetric hash join.
+    ``bucket_factor`` sets the bucket width in multiples of ``distance`` (at
+    least 2): wider buckets copy fewer left rows into two buckets but put more
+    candidates in each.
     """
+    if bucket_factor < 2:
+        raise ValueError("buckets must be at least twice the join distance wide")
     streaming = left.isStreaming or right.isStreaming
     if streaming:
         left = left.withWatermark(left_time, lateness)
         right = right.withWatermark(right_time, lateness)
 
     d = _interval_micros(distance)
-    width = 2 * d
+    width = bucket_factor * d
     bucket = "__bucket"
     left_us = F.unix_micros(F.col(left_time))
     left_b = left.where(F.col(left_key).isNotNull() & F.col(left_time).isNotNull()).withColumn(
