@@ -40,5 +40,5 @@ def sensor_day(day_text: Column, event_time: Column, time_zone: str = SENSOR_TIM
     from_text = F.when(
         day_text.rlike(DAY_PATTERN), F.try_to_date(day_text, DAY_FORMAT)
     ).when(day_text.rlike(ISO_DAY_PATTERN), F.try_to_date(day_text, ISO_DAY_FORMAT))
-    from_clock = F.to_date(F.from_utc_timestamp(event_time, time_zone))
+    from_clock = F.to_date(F.convert_timezone(None, F.lit(time_zone), event_time))
     return F.coalesce(from_text, from_clock)
