@@ -18,13 +18,13 @@ def validate_readings(checked: DataFrame, folder: str) -> tuple[str, str]:
     to the quarantine output ``<folder>/outcome=quarantine``.
 
     One scan and one write: the outcome is a partition column, so the two
-    outputs never need the input computed twice.  Returns (clean, quarantine)
-    paths.
+    outputs never need the input computed twice.  ``folder`` must not exist
+    yet.  Returns (clean, quarantine) paths.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        folder
-    )
+    checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy(
+        "outcome"
+    ).parquet(folder)
     return f"{folder}/outcome=clean", f"{folder}/outcome=quarantine"
 
 
