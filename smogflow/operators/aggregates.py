@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogflow.functions.checks import sensor_day
+from smogflow.operators.rekey import value_as_text
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
 
 def count_per_key(keyed: DataFrame) -> DataFrame:
     """(key, value): number of rows per key, value as decimal text."""
-    return keyed.groupBy("key").agg(F.count(F.lit(1)).cast("string").alias("value"))
+    return value_as_text(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("value")))
 
 
 def reduce_per_key(keyed: DataFrame, reducer: Callable[[Column], Column] = F.max) -> DataFrame:

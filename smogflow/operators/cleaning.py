@@ -35,7 +35,8 @@ def with_quarantine_reason(df: DataFrame, fields: tuple[str, ...], name: str = "
 
 
 def split_quarantine(checked: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the reason column, quarantined rows with it)."""
+    """(clean rows without the reason column, quarantined rows with it), for
+    streams, where each micro-batch is written to both sinks."""
     clean = checked.where(F.col(reason).isNull()).drop(reason)
     quarantined = checked.where(F.col(reason).isNotNull())
     return clean, quarantined

@@ -99,11 +99,6 @@ def interval_join(
     return left_b.join(right_b, cond, "inner").drop(bucket, right_bucket)
 
 
-def prefixed(df: DataFrame, prefix: str, columns: tuple[str, ...] | list[str]) -> DataFrame:
-    """``columns`` of ``df`` renamed with ``prefix`` (how joined names are told apart)."""
-    return df.select(*[F.col(c).alias(prefix + c) for c in columns])
-
-
 def gas_with_pm(
     gas: DataFrame,
     pm: DataFrame,
