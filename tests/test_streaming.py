@@ -144,3 +144,30 @@ def test_preview_stops_after_its_budget(spark, scratch):
     run_until(query, budget)
     assert not query.isActive
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
+
+
+def test_replay_over_many_batches_ends_at_the_batch_result(spark, scratch):
+    import os
+
+    from smogflow.operators import aggregates
+    from smogflow.sources.tables import read_table
+    from tests.conftest import as_multiset, data_dir
+
+    folder = os.path.join(data_dir(), "odd")
+    pm = read_table(spark, folder, "pm_readings")
+    pm.repartitionByRange(6, "seq").write.parquet(f"{scratch}/pm")
+    stream = read_parts_stream(spark, f"{scratch}/pm", schemas.PM_HISTORY, max_files_per_trigger=1)
+
+    top = ChangelogFolder(spark, f"{scratch}/max", ["key"], jobs.MAX_UPDATE, tombstone_column="value")
+    run_available(jobs.changelog_writer(jobs.running_filtered_max(stream), top, f"{scratch}/c1", "m"))
+    assert top.updates().select("batch_id").distinct().count() > 1
+    assert as_multiset(top.table().collect()) == as_multiset(aggregates.max_pm10_alerts(pm).collect())
+
+    avg = ChangelogFolder(
+        spark, f"{scratch}/avg", ["stationLocation"], jobs.AVERAGE_UPDATE, compact_every=2
+    )
+    run_available(jobs.changelog_writer(jobs.running_average(stream), avg, f"{scratch}/c2", "a"))
+    got = {r.stationLocation: r.averagePM10 for r in avg.table().collect()}
+    want = {r.stationLocation: r.averagePM10 for r in aggregates.avg_pm10_by_location(pm).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
