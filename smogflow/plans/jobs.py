@@ -50,10 +50,6 @@ def _decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     )
 
 
-def _count_updates(gas: DataFrame) -> DataFrame:
-    return jobs.running_count(gas)
-
-
 def gas_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running gas count per place from the raw gas topic, published as a text changelog.
 
@@ -61,7 +57,7 @@ def gas_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "gas_count_job")
     out = ChangelogFolder(spark, f"{run}/gas-count-by-location", ["key"], jobs.COUNT_UPDATE)
-    counts = _count_updates(_decoded(spark, folder, schemas.GAS_TOPIC))
+    counts = jobs.running_count(_decoded(spark, folder, schemas.GAS_TOPIC))
     run_available(jobs.changelog_writer(counts, out, f"{run}/checkpoint", "gas_count_job"))
     return out.table()
 

@@ -166,8 +166,14 @@ def framed_messages(readings: DataFrame, topic: str) -> tuple[DataFrame, DataFra
 def publish_readings(
     gas: DataFrame, pm: DataFrame, messages_folder: str, rejects_folder: str
 ) -> None:
-    """Encode both histories and write the messages to one folder per topic
-    (``topic=<name>``) and the rejected rows to ``rejects_folder``."""
+    """Encode both histories and append the messages to one folder per topic
+    (``topic=<name>``) and the rejected rows to ``rejects_folder``.
+
+    Like a topic producer this delivers at least once: running it again
+    appends the messages again.  Readers that need each record once
+    deduplicate by (topic, key, value, timestamp) or use the streaming jobs,
+    whose checkpoints make output exactly once.
+    """
     gas_msgs, gas_rejects = framed_messages(gas, schemas.GAS_TOPIC)
     pm_msgs, pm_rejects = framed_messages(pm, schemas.PM_TOPIC)
     gas_msgs.unionByName(pm_msgs).write.mode("append").partitionBy("topic").parquet(messages_folder)
