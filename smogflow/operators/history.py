@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogflow.operators.changelog import DEFAULT_CHUNK_WIDTH, running_aggregates
@@ -150,3 +150,44 @@ def late_arrival_report(
         F.count(F.when(F.col("delay_seconds") > allowance_seconds, 1)).alias("late_rows"),
         F.max("delay_seconds").alias("max_delay_seconds"),
     )
+
+
+DAY_MICROS = 86_400 * 1_000_000
+
+
+def station_gaps(*histories: DataFrame, min_gap_seconds: int = 30 * 60) -> DataFrame:
+    """(stationId, gap_start, gap_end, gap_seconds): silences of a station longer
+    than ``min_gap_seconds`` between consecutive readings of any kind, by record time.
+
+    Gaps inside a UTC day come from a window over each (station, day), so a
+    busy station is split by day; gaps that cross midnight come from a small
+    per-(station, day) table of first and last readings, ordered by day.
+    """
+    rows = None
+    for h in histories:
+        part = h.select("stationId", "event_time").where(
+            F.col("stationId").isNotNull() & F.col("event_time").isNotNull()
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.withColumn("day", F.floor(F.unix_micros("event_time") / F.lit(DAY_MICROS)))
+
+    in_day = Window.partitionBy("stationId", "day").orderBy("event_time")
+    within = rows.select(
+        "stationId",
+        F.lag("event_time").over(in_day).alias("gap_start"),
+        F.col("event_time").alias("gap_end"),
+    )
+    days = rows.groupBy("stationId", "day").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    by_day = Window.partitionBy("stationId").orderBy("day")
+    across = days.select(
+        "stationId",
+        F.lag("last").over(by_day).alias("gap_start"),
+        F.col("first").alias("gap_end"),
+    )
+    gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1_000_000
+    return gaps.withColumn("gap_seconds", seconds.cast("double")).where(
+        F.col("gap_seconds") > F.lit(min_gap_seconds)
+    )

@@ -362,6 +362,32 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+STATION_GAPS_SQL = """
+SELECT stationId, gap_start, gap_end, gap_seconds
+FROM (
+  SELECT stationId, lag(event_time) OVER (PARTITION BY stationId ORDER BY event_time) AS gap_start,
+         event_time AS gap_end,
+         (epoch_us(event_time)
+          - epoch_us(lag(event_time) OVER (PARTITION BY stationId ORDER BY event_time))) / 1e6
+           AS gap_seconds
+  FROM (
+    SELECT stationId, event_time FROM gas_readings
+    UNION ALL
+    SELECT stationId, event_time FROM pm_readings
+  )
+  WHERE stationId IS NOT NULL AND event_time IS NOT NULL
+)
+WHERE gap_seconds > 1800
+"""
+
+
+def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences longer than 30 minutes between a station's consecutive readings
+    (gas or PM), to find sensors that went offline; stations normally report
+    every few minutes."""
+    return history.station_gaps(_gas(spark, folder), _pm(spark, folder))
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"
