@@ -28,6 +28,34 @@ DEFAULT_CHUNK_WIDTH = 1 << 20
 _KINDS = ("count", "sum", "max")
 
 
+# Copies of one record are expanded this many at a time.
+DEFAULT_BLOCK_ROWS = 1 << 16
+
+
+def _expand_copies(rows: DataFrame, copies: str, index: str, block_rows: int) -> DataFrame:
+    """One row per copy: adds ``index`` = 1..copies.
+
+    Copies are generated a block of at most ``block_rows`` at a time, so a
+    huge group never builds one huge array; generation streams row by row.
+    """
+    n = F.col(copies)
+    block = "__block"
+    return (
+        rows.withColumn(
+            block, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / block_rows)))
+        )
+        .withColumn(
+            index,
+            F.explode(
+                F.sequence(
+                    F.col(block) * block_rows + 1, F.least(n, (F.col(block) + 1) * block_rows)
+                )
+            ),
+        )
+        .drop(block)
+    )
+
+
 def running_aggregates(
     df: DataFrame,
     key: str,
@@ -35,23 +63,40 @@ def running_aggregates(
     measure: str | None,
     kinds: tuple[str, ...],
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    collapse_copies: bool = True,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Adds ``running_<kind>`` for each kind in ``kinds``: the aggregate of
     ``measure`` over the key's rows up to and including this one, by ``order``.
 
-    Rows with equal ``order`` are taken one after the other.  Batch only.
+    Rows with equal ``order`` must be identical copies; they are taken one
+    after the other.  With ``collapse_copies`` they are first counted into one
+    weighted row (a map-side aggregate), so even a huge group of copies never
+    fills one window partition, and expanded again at the end.  Batch only.
     """
     for kind in kinds:
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
     chunk = "__chunk"
-    rows = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_width)))
+    copies = "__copies"
+    chunked = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_width)))
+    if collapse_copies:
+        # One shuffle by (key, chunk); counting copies and the windows below
+        # all reuse that partitioning.
+        rows = (
+            chunked.repartition(F.col(key), F.col(chunk))
+            .groupBy(*chunked.columns)
+            .agg(F.count(F.lit(1)).alias(copies))
+        )
+    else:
+        rows = chunked.withColumn(copies, F.lit(1).cast("long"))
+    w = F.col(copies)
 
     def agg(kind: str, over=None) -> Column:
         if kind == "count":
-            expr = F.count(F.lit(1))
+            expr = F.sum(w)
         elif kind == "sum":
-            expr = F.sum(F.col(measure).cast("long"))
+            expr = F.sum(w * F.col(measure).cast("long"))
         else:
             expr = F.max(measure)
         return expr if over is None else expr.over(over)
@@ -75,16 +120,32 @@ def running_aggregates(
             for k in kinds
         ],
     )
-    joined = local.join(offsets, [key, chunk], "inner")
-    out = joined
+    out = local.join(offsets, [key, chunk], "inner")
     for k in kinds:
         prior, here = F.col(f"__prior_{k}"), F.col(f"__local_{k}")
         if k == "max":
             value = F.when(prior.isNull(), here).otherwise(F.greatest(prior, here))
         else:
             value = F.coalesce(prior, F.lit(0)) + here
+        out = out.withColumn(f"__last_{k}", value)
+    if collapse_copies:
+        out = _expand_copies(out, copies, "__copy", block_rows)
+        later = w - F.col("__copy")
+    else:
+        later = F.lit(0)
+    for k in kinds:
+        last = F.col(f"__last_{k}")
+        if k == "count":
+            value = last - later
+        elif k == "sum":
+            value = last - F.coalesce(later * F.col(measure).cast("long"), F.lit(0))
+        else:
+            value = last
         out = out.withColumn(f"running_{k}", value)
-    return out.drop(chunk, *[f"__{p}_{k}" for p in ("local", "prior", "total") for k in kinds])
+    helpers = [chunk, copies, "__copy"] + [
+        f"__{p}_{k}" for p in ("local", "prior", "total", "last") for k in kinds
+    ]
+    return out.drop(*helpers)
 
 
 def count_changelog(keyed: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:

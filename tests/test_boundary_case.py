@@ -92,3 +92,16 @@ def test_reducer_is_a_parameter(spark):
     keyed = rekey.rekey_pm(pm_df(spark))
     lowest = {r.key: r.value for r in aggregates.reduce_per_key(keyed, F.min).collect()}
     assert lowest == {"Ptuj": 5, "Koper": 3, "NG Grčna": 29}
+
+
+def test_huge_copy_groups_are_expanded_in_blocks(spark):
+    # Made-up readings: one record redelivered 23 times, next to ordinary rows.
+    rows = [(5, "hot", 12)] * 23 + [(1, "hot", 3), (9, "hot", 40), (2, "cold", 11), (7, "cold", 11)]
+    df = spark.createDataFrame(rows, "seq long, key string, value int")
+    kinds = ("count", "sum", "max")
+    cols = ["seq", "key", "running_count", "running_sum", "running_max"]
+    blocks = changelog.running_aggregates(df, "key", "seq", "value", kinds, 4, block_rows=3)
+    plain = changelog.running_aggregates(df, "key", "seq", "value", kinds, 4, collapse_copies=False)
+    assert sorted(blocks.select(cols).collect()) == sorted(plain.select(cols).collect())
+    counts = sorted(r.running_count for r in blocks.where("key = 'hot'").collect())
+    assert counts == list(range(1, 26))
