@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogflow import schemas
 from smogflow.functions import avro
@@ -12,6 +13,7 @@ from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
 from smogflow.sources.topics import read_topic_export
 from smogflow.streaming.runner import run_available
+from smogflow.streaming.sinks import path_exists
 
 
 def _registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,40 +25,72 @@ def decode_topic_writer(
     envelopes: DataFrame,
     registry: DataFrame,
     topic: str,
-    records_folder: str,
-    errors_folder: str,
+    output_folder: str,
     checkpoint: str,
     name: str,
 ):
-    """A streaming writer that decodes ``topic`` and, per micro-batch, writes the
-    typed records to ``records_folder`` and the undecodable messages (with their
-    reason) to the error output ``errors_folder``.
-
-    Each batch overwrites its own ``batch_id=<n>`` folders, so a retried batch
-    is harmless, and the checkpoint resumes from the saved position after a stop.
+    """A streaming writer that decodes ``topic`` and writes each micro-batch once
+    to ``<output_folder>/batch_id=<n>``, split by outcome: typed records under
+    ``outcome=decoded`` and undecodable messages with their reason under
+    ``outcome=error`` (the error output).
+
+    One pass per batch, with no cached copy; each batch overwrites only its own
+    folder, so a retried batch is harmless, and the checkpoint resumes from the
+    saved position after a stop.  Read the outputs with ``read_decoded`` and
+    ``read_errors``.
     """
     record = schemas.RECORD_OF_TOPIC[topic]
     classified = ingest.classify_topic(envelopes, registry, topic, record)
+    outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("error"))
+    rows = classified.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").cast("string").alias("key"),
+        *record.names,
+        "reason",
+        outcome.alias("outcome"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ingest.decoded(batch, record).write.mode("overwrite").parquet(
-                f"{records_folder}/batch_id={batch_id}"
-            )
-            ingest.errors(batch).write.mode("overwrite").parquet(
-                f"{errors_folder}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{output_folder}/batch_id={batch_id}"
+        )
 
     return (
-        classified.writeStream.foreachBatch(write)
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
 
 
+def _outcome(spark: SparkSession, output_folder: str, outcome: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, output_folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(output_folder)
+    return rows.where(F.col("outcome") == F.lit(outcome)).select(*schema.names)
+
+
+def read_decoded(spark: SparkSession, output_folder: str, topic: str) -> DataFrame:
+    """Typed records a ``decode_topic_writer`` run wrote."""
+    record = schemas.RECORD_OF_TOPIC[topic]
+    envelope = {f.name: f for f in schemas.ENVELOPE.fields}
+    fields = [envelope[c] for c in ("partition", "offset", "timestamp")]
+    schema = T.StructType(fields + [T.StructField("key", T.StringType())] + list(record.fields))
+    return _outcome(spark, output_folder, "decoded", schema)
+
+
+def read_errors(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Undecodable messages, with their reason, a ``decode_topic_writer`` run wrote."""
+    envelope = {f.name: f for f in schemas.ENVELOPE.fields}
+    fields = [envelope[c] for c in ("topic", "partition", "offset", "timestamp")]
+    schema = T.StructType(
+        fields + [T.StructField("key", T.StringType()), T.StructField("reason", T.StringType())]
+    )
+    return _outcome(spark, output_folder, "error", schema)
+
+
 def _decode_run(spark: SparkSession, folder: str, topic: str, job: str) -> str:
     run = run_folder(spark, job)
     writer = decode_topic_writer(
@@ -64,32 +98,24 @@ def _decode_run(spark: SparkSession, folder: str, topic: str, job: str) -> str:
         read_topic_export(spark, folder, [topic]),
         _registry(spark, folder),
         topic,
-        f"{run}/records",
-        f"{run}/errors",
+        f"{run}/decoded",
         f"{run}/checkpoint",
         job,
     )
     run_available(writer)
-    return run
-
-
-def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-DECODED_COLUMNS = ["partition", "offset", "timestamp", "key"]
+    return f"{run}/decoded"
 
 
 def decode_gas_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed gas records from the raw gas topic; undecodable messages go to the error output."""
-    run = _decode_run(spark, folder, schemas.GAS_TOPIC, "decode_gas_messages")
-    return _read_batches(spark, f"{run}/records", DECODED_COLUMNS + list(schemas.GAS_FIELDS))
+    out = _decode_run(spark, folder, schemas.GAS_TOPIC, "decode_gas_messages")
+    return read_decoded(spark, out, schemas.GAS_TOPIC)
 
 
 def decode_pm_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed PM records from the raw PM topic; undecodable messages go to the error output."""
-    run = _decode_run(spark, folder, schemas.PM_TOPIC, "decode_pm_messages")
-    return _read_batches(spark, f"{run}/records", DECODED_COLUMNS + list(schemas.PM_FIELDS))
+    out = _decode_run(spark, folder, schemas.PM_TOPIC, "decode_pm_messages")
+    return read_decoded(spark, out, schemas.PM_TOPIC)
 
 
 def decode_error_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,13 +235,8 @@ def publish_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, folder: str, topic: str, table: str, job: str) -> DataFrame:
     record = schemas.RECORD_OF_TOPIC[topic]
-    run = _decode_run(spark, folder, topic, job)
-    incoming = ingest.as_readings(
-        spark.read.parquet(f"{run}/records").select(
-            DECODED_COLUMNS + [f.name for f in record.fields]
-        ),
-        record,
-    )
+    out = _decode_run(spark, folder, topic, job)
+    incoming = ingest.as_readings(read_decoded(spark, out, topic), record)
     return ingest.upsert_by_position(read_table(spark, folder, table), incoming, record)
 
 
