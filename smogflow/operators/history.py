@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogflow.functions.names import normalized_place
 from smogflow.operators.changelog import DEFAULT_CHUNK_WIDTH, running_aggregates
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
@@ -191,3 +192,29 @@ def station_gaps(*histories: DataFrame, min_gap_seconds: int = 30 * 60) -> DataF
     return gaps.withColumn("gap_seconds", seconds.cast("double")).where(
         F.col("gap_seconds") > F.lit(min_gap_seconds)
     )
+
+
+def place_name_variants(*histories: DataFrame) -> DataFrame:
+    """(place, spelling, rows) for places written more than one way.
+
+    ``place`` is the normalized name (trimmed, lower case, NFC); each raw
+    ``spelling`` of it with its row count across the histories.  Counting per
+    (place, spelling) is combined map-side; only places with two or more
+    spellings are kept, so grouping on the raw string can be checked against it.
+    """
+    rows = None
+    for h in histories:
+        part = h.select("stationLocation").where(F.col("stationLocation").isNotNull())
+        rows = part if rows is None else rows.unionByName(part)
+    per_spelling = rows.groupBy("stationLocation").agg(F.count(F.lit(1)).alias("rows"))
+    named = per_spelling.select(
+        normalized_place(F.col("stationLocation")).alias("place"),
+        F.col("stationLocation").alias("spelling"),
+        "rows",
+    )
+    spellings = Window.partitionBy("place")
+    return (
+        named.withColumn("__spellings", F.count(F.lit(1)).over(spellings))
+        .where(F.col("__spellings") >= 2)
+        .drop("__spellings")
+    )

@@ -388,6 +388,30 @@ def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.station_gaps(_gas(spark, folder), _pm(spark, folder))
 
 
+PLACE_NAME_VARIANTS_SQL = """
+SELECT place, spelling, rows
+FROM (
+  SELECT nfc_normalize(lower(trim(stationLocation))) AS place, stationLocation AS spelling,
+         count(*) AS rows,
+         count(*) OVER (PARTITION BY nfc_normalize(lower(trim(stationLocation)))) AS spellings
+  FROM (
+    SELECT stationLocation FROM gas_readings
+    UNION ALL
+    SELECT stationLocation FROM pm_readings
+  )
+  WHERE stationLocation IS NOT NULL
+  GROUP BY stationLocation
+)
+WHERE spellings >= 2
+"""
+
+
+def place_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Places written more than one way (spaces, case, Unicode form), with the row
+    count of each spelling across both histories."""
+    return history.place_name_variants(_gas(spark, folder), _pm(spark, folder))
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"
