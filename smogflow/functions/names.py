@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The NFC step runs in Python workers; shipping this module's functions by
 # value means executors need no copy of this package installed.
@@ -18,7 +19,7 @@ def _nfc(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFC")
 
 
-nfc = F.pandas_udf(_nfc, "string")
+nfc = F.pandas_udf(_nfc, T.StringType())
 
 
 def normalized_place(name: Column) -> Column:
