@@ -201,30 +201,30 @@ def gas_topic_dump_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable gas message from the earliest offset as a text line
     ``offset = <n>, key = <key>, value = <json> ``.
 
-    Each micro-batch's lines go to a text folder; an indexed copy with the
-    message's partition and offset is kept beside it and returned.
+    Each micro-batch is written once as text files, one folder per topic
+    partition (``batch_id=<n>/partition=<p>``).  Returns the lines with their
+    partition and the offset read back from the line.
     """
     run = run_folder(spark, "gas_topic_dump_job")
     lines = _decoded(spark, folder, schemas.GAS_TOPIC).select(
         "partition",
-        "offset",
         dump_line(F.col("offset"), F.col("key"), record_json(schemas.GAS_RECORD)).alias("line"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.select("line").write.mode("overwrite").text(f"{run}/lines/batch_id={batch_id}")
-            batch.write.mode("overwrite").parquet(f"{run}/indexed/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").partitionBy("partition").text(f"{run}/lines/batch_id={batch_id}")
 
     run_available(
         lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{run}/checkpoint")
         .queryName("gas_topic_dump_job")
     )
-    return spark.read.parquet(f"{run}/indexed").select("partition", "offset", "line")
+    text = spark.read.text(f"{run}/lines")
+    return text.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.regexp_extract(F.col("value"), r"^offset = (-?[0-9]+), ", 1).cast("long").alias("offset"),
+        F.col("value").alias("line"),
+    )
 
 
 PREVIEW_ROWS = 10
