@@ -14,7 +14,7 @@ def rekey(
 ) -> DataFrame:
     """Rows as (``carry``..., key, value), dropping rows whose key or value is null.
 
-    The reference mapping re-keys a reading by its place and carries one field
+    The mapping re-keys a reading by its place and carries one field
     as the value; a reading without either cannot be grouped, so it is left out.
     """
     key = F.col(key) if isinstance(key, str) else key

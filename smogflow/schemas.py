@@ -105,7 +105,7 @@ GAS_COUNT_TOPIC = "gas-count-by-location"
 PM10_MAX_TOPIC = "pm10-max-by-location"
 PM10_AVG_TOPIC = "pm10-avg-by-location"
 
-# Reference values of the processing rules.
+# Default values of the processing rules.
 PM10_ALERT_THRESHOLD = 10
 SHORT_JOIN_WINDOW = "5 minutes"
 LONG_JOIN_WINDOW = "30 minutes"

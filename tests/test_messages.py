@@ -27,7 +27,7 @@ def _varint(buf, pos):
         shift += 7
 
 
-def _reference_decode(value, fields):
+def _plain_decode(value, fields):
     """Straightforward Avro reading of one framed message; raises on anything wrong."""
     pos = 5
     out = []
@@ -49,7 +49,7 @@ def _reference_decode(value, fields):
     return out
 
 
-def _reference_classify(folder):
+def _plain_classify(folder):
     messages_ = pq.read_table(os.path.join(folder, "sensor_messages.parquet")).to_pylist()
     registry = pq.read_table(os.path.join(folder, "schema_registry.parquet")).to_pylist()
     subject_of = {r["schema_id"]: r["subject"] for r in registry}
@@ -69,7 +69,7 @@ def _reference_classify(folder):
             reason = "unknown_schema"
         else:
             try:
-                record = _reference_decode(v, fields)
+                record = _plain_decode(v, fields)
             except (ValueError, UnicodeDecodeError):
                 reason = "bad_body"
         if reason:
@@ -82,7 +82,7 @@ def _reference_classify(folder):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_decoding_matches_a_plain_reading(spark, scale):
     folder = os.path.join(data_dir(), scale)
-    want_decoded, want_errors = _reference_classify(folder)
+    want_decoded, want_errors = _plain_classify(folder)
     envelopes = read_table(spark, folder, "sensor_messages")
     registry = read_table(spark, folder, "schema_registry")
     got_errors = ingest.decode_errors(envelopes, registry).collect()

@@ -11,7 +11,7 @@ import pytest
 from smogflow import schemas
 from smogflow.plans import jobs, messages
 from tests.conftest import as_multiset, data_dir
-from tests.test_messages import _reference_classify
+from tests.test_messages import _plain_classify
 
 GAS_NAMES = list(schemas.GAS_FIELDS)
 PM_NAMES = list(schemas.PM_FIELDS)
@@ -25,7 +25,7 @@ def folder():
 @pytest.fixture(scope="module")
 def decoded(folder):
     """Decodable messages per topic as dicts, with raw key and value bytes kept."""
-    rows, _ = _reference_classify(folder)
+    rows, _ = _plain_classify(folder)
     raw = {
         (m["topic"], m["partition"], m["offset"]): m
         for m in pq.read_table(os.path.join(folder, "sensor_messages.parquet")).to_pylist()
@@ -160,7 +160,7 @@ def test_gas_stream_preview_job_takes_offset_prefixes(spark, folder, decoded):
 
 
 def test_decode_error_stream(spark, folder):
-    _, want = _reference_classify(folder)
+    _, want = _plain_classify(folder)
     assert as_multiset(messages.decode_error_stream(spark, folder).collect()) == as_multiset(want)
 
 
