@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from smogflow.session import checkpoint_root
 
@@ -43,6 +44,27 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     )
 
 
+def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``place``: each row's number within its ``group``, from 0 without gaps.
+
+    ``group`` must rise with ``order``.  A global sort numbers the rows in each
+    of its partitions; the first row and the count of every stretch of one
+    group in one partition then give the places, so even a group that holds
+    most rows is spread over many tasks.
+    """
+    placed = settle(rows.orderBy(*order).withColumn("at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("stretch", F.shiftright("at", 33))
+    starts = placed.groupBy(group, "stretch").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy(group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(group, "stretch", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    # At most one row per group and one more per sort partition, however many rows there are.
+    return (
+        placed.join(F.broadcast(starts), [group, "stretch"])
+        .withColumn("place", F.col("at") + F.col("shift"))
+        .drop("at", "stretch", "shift")
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (columns ``a``, ``b``: long ids of two linked nodes).
 

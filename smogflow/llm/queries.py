@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm import exact, shards
+from smogflow.llm import exact, packing, shards, simhash
 from smogflow.llm.common import read_documents
 
 
@@ -30,3 +30,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of 3-word shingles are linked at 3 or fewer bits."""
+    return simhash.near_duplicates(read_documents(spark, folder), shingle=3, distance=3)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few training sequences of 4096 tokens as the plan can reach."""
+    return packing.packed_sequences(read_documents(spark, folder), capacity=4096)

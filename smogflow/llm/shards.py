@@ -14,9 +14,8 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from smogflow.llm.common import settle
+from smogflow.llm.common import number_rows, settle
 
 BINS = 64
 _KEY = "decimal(38,0)"
@@ -50,23 +49,8 @@ def balanced_shards(documents: DataFrame, shards: int = 16, tolerance: float = 0
     bounds = boundaries(keys, shards, tolerance)
     shard = sum((F.when(F.col("key") >= _literal(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
-    # A global sort numbers the rows within each of its partitions; the first
-    # row and the count of every stretch then give the places within a shard.
-    placed = settle(
-        keys.orderBy("key")
-        .withColumn("at", F.monotonically_increasing_id())
-        .select("doc_id", "size", "text_crc32", shard.alias("shard"), "at")
-    )
-    stretch = F.shiftright("at", 33).alias("stretch")
-    starts = placed.groupBy("shard", stretch).agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    # One row per shard and sort partition, however many documents there are.
-    return (
-        placed.withColumn("stretch", stretch)
-        .join(F.broadcast(starts), ["shard", "stretch"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
-    )
+    placed = number_rows(keys.withColumn("shard", shard), "shard", ["key"])
+    return placed.select("doc_id", "size", "text_crc32", "shard", F.col("place").alias("slot"))
 
 
 def boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
