@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm import exact, packing, shards, simhash
+from smogflow.llm import benchmark, exact, lines, packing, shards, simhash
 from smogflow.llm.common import read_documents
 
 
@@ -40,3 +40,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in as few training sequences of 4096 tokens as the plan can reach."""
     return packing.packed_sequences(read_documents(spark, folder), capacity=4096)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that nearly repeats an earlier one, with the place of the line that stays."""
+    return lines.line_duplicates(read_documents(spark, folder))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a benchmark passage, and where."""
+    return benchmark.benchmark_overlaps(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
