@@ -6,13 +6,35 @@ Every function takes ``(spark, folder)``, reads ``documents.parquet`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm import benchmark, exact, lines, packing, shards, simhash
+from smogflow.llm import benchmark, exact, lines, lm, packing, shards, simhash, toxicity
 from smogflow.llm.common import read_documents
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; one fold in four is held out from training."""
+    documents, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
+    model = toxicity.fit_toxicity(documents, labels.filter(_fold(4) != 2))
+    scored = toxicity.toxicity_scores(documents.select("doc_id", "text"), model)
+    predicted = (F.col("score") >= toxicity.REJECTED_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", predicted)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document by a model that has not seen one fold in seven."""
+    documents = read_documents(spark, folder)
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scored = lm.fit_and_score(documents, documents.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat an earlier one word for word, and which row of each group stays."""
     return exact.exact_duplicates(read_documents(spark, folder))
