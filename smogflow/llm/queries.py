@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm import benchmark, exact, lines, lm, packing, shards, simhash, toxicity
+from smogflow.llm import benchmark, exact, lines, lm, packing, pages, passages, shards, simhash, toxicity
 from smogflow.llm.common import read_documents
 
 
@@ -72,3 +72,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a benchmark passage, and where."""
     return benchmark.benchmark_overlaps(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read_documents(spark, folder), least=50)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page without what stands around it."""
+    return pages.main_texts(read_documents(spark, folder, "pages"))

@@ -126,3 +126,10 @@ def _grids(distance: int) -> list[int]:
     masks = [sum(3 << (2 * s) for s in range(low, high)) for low, high in zip(cuts, cuts[1:])]
     chosen = (sum(c) for c in combinations(masks, blocks - distance))
     return [m - 2**64 if m >= 2**63 else m for m in chosen]
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """``documents`` with only the smallest id of each group that ``near_duplicates`` finds."""
+    groups = near_duplicates(documents, shingle, distance)
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return documents.join(copies, documents["doc_id"].cast("long") == F.col("_copy"), "left_anti")
