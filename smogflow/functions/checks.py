@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A coordinate as the sensors write it: optional minus, digits, a point, digits.
-COORDINATE_PATTERN = r"^-?[0-9]+\.[0-9]+$"
+COORDINATE_PATTERN = r"^-?[0-9]+\.[0-9]+\z"
 # A sensor-local day as dd/MM/yy, two digits each.
-DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
 DAY_FORMAT = "dd/MM/yy"
 # The same day as some sensors write it: yyyy-MM-dd.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DAY_FORMAT = "yyyy-MM-dd"
 # The sensors' clock: Central European time (UTC+1, UTC+2 in summer).
 SENSOR_TIME_ZONE = "Europe/Ljubljana"

@@ -108,7 +108,13 @@ def running_aggregates(
     )
     local = rows.select("*", *[agg(k, within).alias(f"__local_{k}") for k in kinds])
 
-    totals = rows.groupBy(key, chunk).agg(*[agg(k).alias(f"__total_{k}") for k in kinds])
+    # Straight from the input, so each task sends one row per key and chunk.
+    whole = {
+        "count": F.count(F.lit(1)),
+        "sum": F.sum(F.col(measure).cast("long")) if measure else None,
+        "max": F.max(measure) if measure else None,
+    }
+    totals = chunked.groupBy(key, chunk).agg(*[whole[k].alias(f"__total_{k}") for k in kinds])
     before = (
         Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     )

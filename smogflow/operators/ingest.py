@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from smogflow import schemas
 from smogflow.functions import avro
-from smogflow.operators.sizing import broadcast_if_small
 
 NULL_VALUE = "null_value"
 TOO_SHORT = "too_short"
@@ -69,7 +68,7 @@ def classify_topic(
     they are.
     """
     record = record or schemas.RECORD_OF_TOPIC[topic]
-    ids = broadcast_if_small(registered_ids(registry, topic, record))
+    ids = registered_ids(registry, topic, record)
     msgs = envelopes.where(F.col("topic") == F.lit(topic)).withColumn(
         "__schema_id", avro.frame_schema_id(F.col("value"))
     )

@@ -27,7 +27,7 @@ from smogflow.streaming.runner import (
     start_all,
     start_preview,
 )
-from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
+from smogflow.streaming.sinks import ChangelogFolder, append_to_folder, path_exists
 
 
 def _decodable(spark: SparkSession, folder: str, topic: str, max_files_per_trigger=None) -> DataFrame:
@@ -134,7 +134,7 @@ def all_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_pm10_table_job(spark: SparkSession, folder: str, compact_every: int = 10) -> DataFrame:
-    """The continuously updated table ``avgpm10`` of average PM10 per place from the raw PM topic."""
+    """The continuously updated table ``avgpm10_live`` of average PM10 per place from the raw PM topic."""
     run = run_folder(spark, "avg_pm10_table_job")
     table = ChangelogFolder(
         spark,
@@ -142,7 +142,7 @@ def avg_pm10_table_job(spark: SparkSession, folder: str, compact_every: int = 10
         ["stationLocation"],
         jobs.AVERAGE_UPDATE,
         compact_every=compact_every,
-        view_name="avgpm10",
+        view_name="avgpm10_live",
     )
     averages = jobs.running_average(_decoded(spark, folder, schemas.PM_TOPIC))
     query = run_available(
@@ -219,7 +219,9 @@ def gas_topic_dump_job(spark: SparkSession, folder: str) -> DataFrame:
         .option("checkpointLocation", f"{run}/checkpoint")
         .queryName("gas_topic_dump_job")
     )
-    text = spark.read.text(f"{run}/lines")
+    text = spark.read.text(f"{run}/lines") if path_exists(spark, f"{run}/lines") else None
+    if text is None or "partition" not in text.columns:  # no message, so no folder of a partition
+        return spark.createDataFrame([], "partition int, offset long, line string")
     return text.select(
         F.col("partition").cast("int").alias("partition"),
         F.regexp_extract(F.col("value"), r"^offset = (-?[0-9]+), ", 1).cast("long").alias("offset"),
@@ -235,7 +237,7 @@ def gas_stream_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     then stops itself.  Within a partition, records are taken in offset order."""
     run = run_folder(spark, "gas_stream_preview_job")
     budget = RowBudget(PREVIEW_ROWS)
-    rows = _decodable(spark, folder, schemas.GAS_TOPIC, max_files_per_trigger=1).select(
+    rows = _decodable(spark, folder, schemas.GAS_TOPIC).select(
         "partition", "offset", *schemas.GAS_FIELDS
     )
     query = start_preview(

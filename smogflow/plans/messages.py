@@ -68,7 +68,9 @@ def decode_topic_writer(
 def _outcome(spark: SparkSession, output_folder: str, outcome: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, output_folder):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(output_folder)
+    # Declared, so that a run without any message reads as an empty table.
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())]))
+    rows = rows.parquet(output_folder)
     return rows.where(F.col("outcome") == F.lit(outcome)).select(*schema.names)
 
 

@@ -80,11 +80,15 @@ PREVIEW_ROWS = 10
 
 
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ten gas readings to arrive, every column; the query then stops itself."""
+    """The first ten gas readings to arrive, every column; the query then stops itself.
+
+    Part files have no order, so all that are there are read in one micro-batch,
+    of which every task passes on its first ten rows only.
+    """
     run = run_folder(spark, "stream_preview")
     budget = RowBudget(PREVIEW_ROWS)
     writer = jobs.preview_writer(
-        read_table_stream(spark, folder, "gas_readings", max_files_per_trigger=1),
+        read_table_stream(spark, folder, "gas_readings"),
         f"{run}/out",
         f"{run}/checkpoint",
         budget,

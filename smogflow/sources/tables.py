@@ -2,12 +2,13 @@
 
 Each table lives in ``<folder>/<name>.parquet``.  Batch reads go through the
 vectorized parquet reader, so column pruning and filter pushdown reach the
-scan.  Streaming reads use the file source with an explicit schema; the
-``pathGlobFilter`` picks the one table out of a folder holding several.
+scan.  Streaming reads use the file source with an explicit schema.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,16 +45,13 @@ def read_table_stream(
 
     The file source has no saved position on a first run and lists every file
     already there, which is the file-export form of reading a topic from the
-    earliest offset.  ``name`` matches ``<name>.parquet`` as a file or as a
-    folder of part files.
+    earliest offset.  The table may be one file or a folder of part files: the
+    path is given as a pattern, which the file source accepts for either.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(re.sub("t$", "[t]", table_path(folder, name)))
 
 
 def read_parts_stream(

@@ -34,12 +34,13 @@ def start_all(writers: dict[str, DataStreamWriter], available_now: bool = True)
 
 
 def await_all(queries: dict[str, StreamingQuery]) -> None:
-    """Wait for every query to end; raise the first failure after stopping the rest."""
+    """Wait for every query to end; as soon as one fails, stop the rest and raise its error."""
     try:
-        for q in queries.values():
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+        running = list(queries.values())
+        while running:
+            for q in list(running):
+                if q.awaitTermination(0.2):
+                    running.remove(q)
     finally:
         stop_all(queries)
 

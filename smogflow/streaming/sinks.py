@@ -4,13 +4,15 @@
 go to their own ``batch_id=<n>`` folder, overwritten if the batch is retried,
 so a retry never applies twice.  Reading folds the updates latest-per-key by
 batch id, with a null value deleting the key.  ``compact`` writes the folded
-table as a snapshot so readers need not replay every update; the snapshot
-keeps each row's batch id, so folding snapshots and updates together is
-always correct, whichever files are still there.
+table as a snapshot so readers need not replay every update.  A snapshot keeps
+each row's batch id and the deleted keys, so folding snapshots and updates
+together is right whichever older files are still there.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory())
+
+
 class ChangelogFolder:
     """A keyed table kept as per-batch update folders plus compacted snapshots.
 
@@ -59,6 +69,7 @@ class ChangelogFolder:
         self.compact_every = compact_every
         self.view_name = view_name
         self._written: set[str] = set()
+        self._retired: set[str] = set()
 
     @property
     def updates_path(self) -> str:
@@ -82,14 +93,11 @@ class ChangelogFolder:
         """All stored updates with their ``batch_id``, from snapshots and update folders."""
         parts = []
         with_id = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        if path_exists(self.spark, self.updates_path):
-            parts.append(
-                self.spark.read.schema(with_id).parquet(self.updates_path).select(*with_id.names)
-            )
-        if path_exists(self.spark, self.snapshots_path):
-            parts.append(
-                self.spark.read.schema(with_id).parquet(self.snapshots_path).select(*with_id.names)
-            )
+        for parent in (self.updates_path, self.snapshots_path):
+            kept = [p for p in list_folders(self.spark, parent) if p not in self._retired]
+            if kept:
+                reader = self.spark.read.schema(with_id).option("basePath", parent)
+                parts.append(reader.parquet(*kept).select(*with_id.names))
         if not parts:
             return self.spark.createDataFrame([], with_id)
         out = parts[0]
@@ -110,8 +118,10 @@ class ChangelogFolder:
     def compact(self, upto_batch: int) -> None:
         """Write the folded table through ``upto_batch`` as a snapshot.
 
-        Update folders and older snapshots that this object wrote in this run
-        are then removed; anything else is left in place and stays harmless.
+        The update folders and the snapshot it replaces are no longer read from
+        then on, and removed by the next compaction, so a reader that has begun
+        can finish.  Only folders that this object wrote are removed; others
+        stay in place and are harmless.
         """
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         ups = self.updates().where(F.col("batch_id") <= upto_batch)
@@ -119,14 +129,11 @@ class ChangelogFolder:
             F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("__row")
         )
         snap = latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values + ["batch_id"]])
-        if self.tombstone_column:
-            snap = snap.where(F.col(self.tombstone_column).isNotNull())
-        target = f"{self.snapshots_path}/upto={upto_batch}"
-        snap.write.mode("overwrite").parquet(target)
-        for old in sorted(self._written):
-            if old != target:
-                delete_path(self.spark, old)
-        self._written = {target}
+        target = f"{self.snapshots_path}/snapshot={uuid.uuid4().hex}"
+        snap.write.parquet(target)
+        for old in sorted(self._retired):
+            delete_path(self.spark, old)
+        self._retired, self._written = self._written, {target}
 
     def compact_through_last(self, query) -> None:
         """Compact through the last batch a finished query wrote, if it wrote any."""
