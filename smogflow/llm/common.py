@@ -95,6 +95,17 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def joined_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """``clusters`` (``node``, ``root``) after ``links`` (``a``, ``b``) between their roots; the smallest root stays.
+
+    A root that is linked but has no cluster of its own is added.
+    """
+    moved = components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    followed = clusters.join(moved, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    lone = moved.join(clusters.select(F.col("node").alias("root")), "root", "left_anti")
+    return followed.unionByName(lone.select(F.col("root").alias("node"), F.col("top").alias("root")))
+
+
 def _hang(pairs: DataFrame, total: int, above: bool) -> DataFrame:
     """Link the neighbours of each node ``a`` to the smallest of them, or to ``a`` if it is smaller."""
     lowest = (

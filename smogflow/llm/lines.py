@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogflow.llm.common import components, join_groups, settle
+from smogflow.llm.common import components, join_groups, joined_clusters, settle
 
 # A shingle is 12 characters from the start of a word, or of a further stretch of a long word.
 SHINGLE = r"(?s)(?=(\S.{0,11}))\S{1,12}"
@@ -21,7 +21,7 @@ def _bands(hashes: str) -> list[Column]:
     """MinHash values in pairs; each value orders the hashes by another mask."""
     masks = [(i + 1) * 0x9E3779B97F4A7C15 % 2**63 for i in range(BANDS * ROWS)]
     lowest = [F.array_min(F.transform(hashes, lambda h, m=m: h.bitwiseXOR(F.lit(m)))) for m in masks]
-    return [F.xxhash64(*lowest[i * ROWS : (i + 1) * ROWS]).alias(f"band{i}") for i in range(BANDS)]
+    return [F.xxhash64(F.lit(i), *lowest[i * ROWS : (i + 1) * ROWS]).alias(f"band{i}") for i in range(BANDS)]
 
 
 def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -48,7 +48,7 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = components(_similar(texts, distinct, similarity))
+    roots = _similar(texts, distinct, similarity)
     rooted = distinct.select("key", "first", "n", "node").join(roots, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("all")).filter("all > 1")
@@ -60,15 +60,16 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same lines as all similar pairs that share a band.
+    """``node`` and ``root`` for lines that similar pairs with a common band connect.
 
     Each line is first compared with the first line of its bands.  Only where
     that leaves a band's lines unconnected are the others compared.
     """
     bands = F.array(*[F.col(f"band{i}") for i in range(BANDS)])
-    placed = distinct.select("node", F.posexplode(bands).alias("band", "value"))
-    shared = placed.groupBy("band", "value").agg(F.min("node").alias("lead"), F.count("*").alias("n")).filter("n > 1")
-    crowd = settle(placed.join(shared.drop("n"), ["band", "value"]))
+    # Moved once; the smallest line of each band and the rows it is joined with lie together.
+    placed = distinct.select("node", F.explode(bands).alias("band")).repartition("band")
+    shared = placed.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
+    crowd = settle(placed.join(shared.filter("lead != last").drop("last"), "band"))
 
     # The shingles of these lines only, each read where the line first occurs.
     wanted = distinct.join(crowd.select("node").distinct(), "node").select("node", "key", "first.*")
@@ -86,17 +87,18 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
         both = both.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return both.filter(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+        return both.filter(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns)
 
     led = crowd.filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    led = settle(alike(led))
-    crowd = crowd.join(components(led), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    divided = crowd.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    rest = settle(crowd.join(divided.filter("low != high").select("band", "value"), ["band", "value"]))
-    left = rest.select("band", "value", F.col("node").alias("a"), F.col("root").alias("root_a"), "lead")
-    right = rest.select("band", "value", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = left.join(right, ["band", "value"]).filter("a < b AND root_a != root_b AND a != lead")
-    return led.unionByName(alike(pairs.select("a", "b").distinct()))
+    roots = settle(components(alike(led)))
+    crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    divided = crowd.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    rest = settle(crowd.join(divided.filter("low != high").select("band"), "band"))
+    left = rest.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), "lead")
+    right = rest.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    pairs = left.join(right, "band").filter("a < b AND root_a != root_b AND a != lead")
+    pairs = alike(pairs.select("a", "b", "root_a", "root_b").distinct())
+    return joined_clusters(roots, pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from smogflow.llm.common import join_groups, settle
 
@@ -142,6 +143,17 @@ def align(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]], least: i
     return found
 
 
+def _near_another(seeds_: DataFrame, least: int) -> DataFrame:
+    """Seeds with another one less than ``least`` words away in their document.
+
+    A repeated passage of that length always has two or more; a few words that
+    agree by chance mostly stand alone.
+    """
+    along = Window.partitionBy("doc_id").orderBy("at")
+    near = (F.col("at") - F.lag("at").over(along) < least) | (F.lead("at").over(along) - F.col("at") < least)
+    return seeds_.withColumn("near", near).filter("near").drop("near")
+
+
 def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words that ``documents`` (``doc_id``, ``text``) share.
 
@@ -174,11 +186,11 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     )
     first = settle(first.filter("other_id != last").drop("last"))
     shared = settle(join_groups(marked, first, "seed", "n", marked.count()).drop("n"))
-    here = shared.filter("doc_id != other_id")
+    here = shared.filter("doc_id != other_id")  # seeds that an earlier document has too
     there = shared.filter("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other_at"))
     size = here.groupBy("seed").agg(F.count("*").alias("n"))
     places = settle(there.join(size, "seed"))
-    matches = join_groups(here, places, "seed", "n", here.count())
+    matches = join_groups(_near_another(here, least), places, "seed", "n", here.count())
     pairs = settle(
         matches.groupBy("doc_id", "other_id").agg(
             F.collect_list("at").alias("at"), F.collect_list("other_at").alias("other_at")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogflow.llm.common import components, join_groups, settle
+from smogflow.llm.common import components, join_groups, joined_clusters, settle
 
 _EVEN_BITS = 0x5555555555555555
 
@@ -68,7 +68,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
         )
     )
     prints = settle(marked.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    roots = components(close_pairs(prints.select("print"), distance))
+    roots = close_groups(prints.select("print"), distance)
     rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print")
     )
@@ -79,8 +79,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
     )
 
 
-def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same fingerprints as all pairs within ``distance`` bits do.
+def close_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``node`` and ``root`` for fingerprints that pairs within ``distance`` bits connect.
 
     Every fingerprint is first compared with the smallest one in each of its
     cells.  In a crowd of near copies that already connects nearly all of them,
@@ -97,7 +97,7 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     led = crowd.filter((F.col("print") != F.col("lead")) & _within("print", "lead", distance))
     led = settle(led.select(F.col("print").alias("a"), F.col("lead").alias("b")).distinct())
 
-    roots = components(led)
+    roots = settle(components(led))
     crowd = crowd.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "grid", "cell", "print", F.coalesce("root", "print").alias("root")
     )
@@ -110,7 +110,7 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
         right,
         (left["grid"] == right["grid"]) & (left["cell"] == right["cell"]) & apart & _within("a", "b", distance),
     )
-    return led.unionByName(pairs.select("a", "b").distinct())
+    return joined_clusters(roots, pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
 
 def _within(a: str, b: str, distance: int) -> Column:
