@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from smogflow.llm.common import components, join_groups, joined_clusters, settle
 
-# A shingle is 12 characters from the start of a word, or of a further stretch of a long word.
-SHINGLE = r"(?s)(?=(\S.{0,11}))\S{1,12}"
+# Characters from the start of each word, and of each further stretch of a long
+# word.  Long shingles are rare enough to find candidates by; short ones tell
+# how much two lines have in common, as one changed word touches few of them.
+CANDIDATE_SHINGLE, SHINGLE = 12, 6
 BANDS, ROWS = 6, 2
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, size: int = SHINGLE) -> Column:
     """Hashes of a line's character shingles."""
-    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
+    pattern = rf"(?s)(?=(\S.{{0,{size - 1}}}))\S{{1,{size}}}"
+    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
 
 
 def _bands(hashes: str) -> list[Column]:
@@ -36,7 +39,8 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    hashed = split.select("doc_id", "line", F.unhex(F.md5("words")).alias("key"), shingles(F.col("words")).alias("set"))
+    key, found = F.unhex(F.md5("words")).alias("key"), shingles(F.col("words"), CANDIDATE_SHINGLE).alias("set")
+    hashed = split.select("doc_id", "line", key, found)
     lines = settle(hashed.filter(F.size("set") > 0).select("doc_id", "line", "key", *_bands("set")))
     total = lines.count()
     distinct = settle(
