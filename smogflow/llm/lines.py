@@ -12,6 +12,8 @@ from smogflow.llm.common import components, join_groups, joined_clusters, settle
 # how much two lines have in common, as one changed word touches few of them.
 CANDIDATE_SHINGLE, SHINGLE = 12, 6
 BANDS, ROWS = 6, 2
+# Each picks one line of a band: the one whose number is smallest after flipping these bits.
+LEADERS = (0, 0x2AAAAAAAA, 0x133333333)
 
 
 def shingles(line: Column, size: int = SHINGLE) -> Column:
@@ -27,6 +29,20 @@ def _bands(hashes: str) -> list[Column]:
     return [F.xxhash64(F.lit(i), *lowest[i * ROWS : (i + 1) * ROWS]).alias(f"band{i}") for i in range(BANDS)]
 
 
+def _sketches(hashes: str) -> list[Column]:
+    """256 bits in four columns: whether an odd number of a set's hashes falls on each bit.
+
+    Two sets differ in at least as many hashes as their sketches differ in bits.
+    """
+
+    def word(i: int) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == i)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    return [word(i).alias(f"sketch{i}") for i in range(4)]
+
+
 def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """All repeated lines of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``line``, ``keep_id``, ``keep_line``.
 
@@ -66,14 +82,18 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` for lines that similar pairs with a common band connect.
 
-    Each line is first compared with the first line of its bands.  Only where
-    that leaves a band's lines unconnected are the others compared.
+    Each line is first compared with a few lines that lead its bands: the most
+    frequent one, which edited copies often stem from, and some others.  Only where
+    that leaves a band's lines unconnected are the rest compared, first by
+    their sketches, which rule out most pairs below ``similarity`` and no other.
     """
     bands = F.array(*[F.col(f"band{i}") for i in range(BANDS)])
-    # Moved once; the smallest line of each band and the rows it is joined with lie together.
-    placed = distinct.select("node", F.explode(bands).alias("band")).repartition("band")
-    shared = placed.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-    crowd = settle(placed.join(shared.filter("lead != last").drop("last"), "band"))
+    # Moved once; the leading lines of each band and the rows they are joined with lie together.
+    placed = distinct.select("node", "n", F.explode(bands).alias("band")).repartition("band")
+    others = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
+    leads = F.array_distinct(F.array(F.max_by("node", F.struct("n", "node")), *others)).alias("leads")
+    shared = placed.groupBy("band").agg(leads, F.count("*").alias("lines")).filter("lines > 1").drop("lines")
+    crowd = settle(placed.drop("n").join(shared, "band"))
 
     # The shingles of these lines only, each read where the line first occurs.
     wanted = distinct.join(crowd.select("node").distinct(), "node").select("node", "key", "first.*")
@@ -93,15 +113,19 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
         common = F.size(F.array_intersect("set_a", "set_b"))
         return both.filter(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns)
 
-    led = crowd.filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+    led = crowd.select(F.col("node").alias("a"), F.explode("leads").alias("b")).filter("a != b").distinct()
     roots = settle(components(alike(led)))
     crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     divided = crowd.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    rest = settle(crowd.join(divided.filter("low != high").select("band"), "band"))
-    left = rest.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), "lead")
-    right = rest.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = left.join(right, "band").filter("a < b AND root_a != root_b AND a != lead")
-    pairs = alike(pairs.select("a", "b", "root_a", "root_b").distinct())
+    rest = crowd.join(divided.filter("low != high").select("band"), "band")
+    sketches = sets.select("node", F.size("set").alias("size"), *_sketches("set"))
+    rest = settle(rest.join(sketches, "node").select("band", "node", "root", *sketches.columns[1:]))
+    left, right = (rest.select("band", *[F.col(c).alias(f"{c}_{s}") for c in rest.columns[1:]]) for s in "ab")
+    differ = sum(F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(4))
+    close = (1 + similarity) * differ <= (1 - similarity) * (F.col("size_a") + F.col("size_b")) + 1e-6
+    pairs = left.join(right, "band").filter("node_a < node_b AND root_a != root_b").filter(close)
+    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b")
+    pairs = alike(settle(pairs.distinct()))
     return joined_clusters(roots, pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
 
