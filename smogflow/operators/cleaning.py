@@ -34,14 +34,6 @@ def with_quarantine_reason(df: DataFrame, fields: tuple[str, ...], name: str = "
     return df.withColumn(name, reason)
 
 
-def split_quarantine(checked: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the reason column, quarantined rows with it), for
-    streams, where each micro-batch is written to both sinks."""
-    clean = checked.where(F.col(reason).isNull()).drop(reason)
-    quarantined = checked.where(F.col(reason).isNotNull())
-    return clean, quarantined
-
-
 def drop_redelivered(df: DataFrame, delivery_id: str = "seq") -> DataFrame:
     """One row per delivery: rows sharing ``delivery_id`` are redelivered copies.
 
@@ -67,3 +59,34 @@ def collapse_resent(df: DataFrame, identity: list[str], first_by: str = "seq") -
             for c in df.columns
         ]
     )
+
+
+def clean_measurements(readings: DataFrame, pollutants: list[str], stations: DataFrame) -> DataFrame:
+    """One row per station, time and pollutant of ``readings``, with the station's registered place.
+
+    Readings of 0 or below are sensor faults; of the others the one with the
+    smallest ``seq`` counts.  ``stations`` holds the registered entries with
+    the time each is valid; the latest entry wins where several are.  Rows
+    without one have a ``reason`` and no place; readings without a station id
+    are set aside as one row per time and pollutant.
+    """
+    first = [F.min_by(c, F.when(F.col(c) > 0, F.col("seq"))).alias(c) for c in pollutants]
+    firsts = readings.groupBy("stationId", "event_time").agg(*first)
+    entries = stations.select(
+        F.col("stationId").alias("registered"),
+        "valid_from",
+        "valid_until",
+        F.struct("valid_from", "entry_id", "place", "latitude", "longitude").alias("entry"),
+    )
+    holds = (
+        (F.col("stationId") == F.col("registered"))
+        & (F.col("valid_from") <= F.col("event_time"))
+        & (F.col("valid_until").isNull() | (F.col("event_time") < F.col("valid_until")))
+    )
+    placed = firsts.join(entries, holds, "left").groupBy("stationId", "event_time", *pollutants)
+    values = F.array(*[F.struct(F.lit(c).alias("pollutant"), F.col(c).alias("value")) for c in pollutants])
+    rows = placed.agg(F.max("entry").alias("entry")).select("stationId", "event_time", "entry", F.inline(values))
+    reason = F.when(F.col("stationId").isNull(), "no_station_id").when(F.col("entry").isNull(), "unregistered_station")
+    return rows.where("value IS NOT NULL").select(
+        "stationId", "event_time", "pollutant", "value", "entry.place", "entry.latitude", "entry.longitude", reason.alias("reason")
+    )

@@ -218,3 +218,19 @@ def place_name_variants(*histories: DataFrame) -> DataFrame:
         .where(F.col("__spellings") >= 2)
         .drop("__spellings")
     )
+
+
+def alerts_by_normalized_place(pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) -> DataFrame:
+    """(key, value): places whose largest PM10 is above ``threshold``, all spellings taken together.
+
+    ``key`` is the place's most frequent spelling, the first in code point
+    order on a tie.  Rows shrink to one per spelling before names are normalized.
+    """
+    known = pm.where(F.col("stationLocation").isNotNull() & F.col("pm10").isNotNull())
+    per_spelling = known.groupBy("stationLocation").agg(F.max("pm10").alias("top"), F.count(F.lit(1)).alias("n"))
+    named = per_spelling.withColumn("place", normalized_place(F.col("stationLocation")))
+    places = named.groupBy("place").agg(
+        F.min(F.struct(-F.col("n"), F.col("stationLocation").alias("spelling"))).alias("usual"),
+        F.max("top").alias("value"),
+    )
+    return places.where(F.col("value") > threshold).select(F.col("usual.spelling").alias("key"), "value")

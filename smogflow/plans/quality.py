@@ -75,3 +75,33 @@ def validate_gas_readings(spark: SparkSession, folder: str) -> DataFrame:
 def validate_pm_readings(spark: SparkSession, folder: str) -> DataFrame:
     """(seq, reason) for every PM history row; rows with a reason are quarantined."""
     return _validate(spark, folder, "pm_readings", schemas.PM_FIELDS)
+
+
+CLEAN_MEASUREMENTS_SQL = """
+WITH valid AS (
+  SELECT stationId, event_time, pollutant, min_by(value, seq) AS value
+  FROM (
+    SELECT stationId, event_time, seq, 'pm10' AS pollutant, pm10 AS value FROM pm_readings
+    UNION ALL SELECT stationId, event_time, seq, 'co', co FROM gas_readings
+    UNION ALL SELECT stationId, event_time, seq, 'o3', o3 FROM gas_readings
+    UNION ALL SELECT stationId, event_time, seq, 'no2', no2 FROM gas_readings
+  )
+  WHERE value > 0
+  GROUP BY ALL
+)
+SELECT v.stationId, event_time, pollutant, value, place, latitude, longitude
+FROM valid v JOIN stations s
+  ON v.stationId = s.stationId AND valid_from <= event_time AND (valid_until IS NULL OR event_time < valid_until)
+QUALIFY row_number() OVER (PARTITION BY v.stationId, event_time, pollutant ORDER BY valid_from DESC, entry_id DESC) = 1
+"""
+
+
+def clean_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Both histories as one table of valid measurements with official places,
+    written beside the readings set aside for want of a registered station."""
+    stations = read_table(spark, folder, "stations")
+    pm = cleaning.clean_measurements(read_table(spark, folder, "pm_readings"), ["pm10"], stations)
+    gas = cleaning.clean_measurements(read_table(spark, folder, "gas_readings"), ["co", "o3", "no2"], stations)
+    checked = pm.unionByName(gas)
+    clean_path, _ = validate_readings(checked, f"{run_folder(spark, 'clean_measurements')}/measurements")
+    return _read_or_empty(spark, clean_path, checked.schema).drop("reason")

@@ -412,6 +412,24 @@ def place_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return history.place_name_variants(_gas(spark, folder), _pm(spark, folder))
 
 
+PM10_ALERTS_BY_NORMALIZED_PLACE_SQL = """
+SELECT first(spelling ORDER BY n DESC, encode(spelling)) AS key, max(top) AS value
+FROM (
+  SELECT stationLocation AS spelling, count(*) AS n, max(pm10) AS top
+  FROM pm_readings
+  WHERE stationLocation IS NOT NULL AND pm10 IS NOT NULL
+  GROUP BY stationLocation
+)
+GROUP BY nfc_normalize(lower(trim(spelling)))
+HAVING max(top) > 10
+"""
+
+
+def pm10_alerts_by_normalized_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Places whose largest PM10 reading is above 10, however their name is spelled."""
+    return history.alerts_by_normalized_place(_pm(spark, folder))
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"

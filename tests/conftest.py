@@ -14,6 +14,7 @@ TABLES = [
     "changelog_records",
     "schema_registry",
     "events",
+    "stations",
 ]
 
 

@@ -28,6 +28,8 @@ CASES = [
     (readings.late_arrival_report, readings.LATE_ARRIVAL_REPORT_SQL),
     (readings.station_gaps, readings.STATION_GAPS_SQL),
     (readings.place_name_variants, readings.PLACE_NAME_VARIANTS_SQL),
+    (readings.pm10_alerts_by_normalized_place, readings.PM10_ALERTS_BY_NORMALIZED_PLACE_SQL),
+    (quality.clean_measurements_job, quality.CLEAN_MEASUREMENTS_SQL),
     (readings.latest_pm10_per_station, readings.LATEST_PM10_PER_STATION_SQL),
     (readings.station_location_changes, readings.STATION_LOCATION_CHANGES_SQL),
     (readings.dedupe_gas_readings, readings.DEDUPE_GAS_READINGS_SQL),
