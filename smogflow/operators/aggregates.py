@@ -109,3 +109,23 @@ def daily_pm10_summary(pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) ->
         F.avg(valid).alias("mean_pm10"),
         F.count(F.when(F.col("pm10") > F.lit(threshold), 1)).alias("above_threshold"),
     )
+
+
+def hourly_air(measurements: DataFrame, stations: DataFrame, pollutants: list[str]) -> DataFrame:
+    """Per place and UTC hour of ``measurements``: the mean of each pollutant, how many
+    stations reported, and how many were registered there at any time of the hour."""
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    means = [F.avg(F.when(F.col("pollutant") == p, F.col("value"))).alias(p) for p in pollutants]
+    hours = measurements.groupBy("place", start.alias("hour")).agg(
+        *means, F.count_distinct("stationId").alias("reporting")
+    )
+    entries = stations.select(F.col("place").alias("at"), "stationId", "valid_from", "valid_until")
+    holds = (
+        (F.col("place") == F.col("at"))
+        & (F.col("valid_from") < F.col("hour") + F.expr("INTERVAL 1 HOUR"))
+        & (F.col("valid_until").isNull() | (F.col("valid_until") > F.col("hour")))
+    )
+    registered = hours.select("place", "hour").join(entries, holds).groupBy("place", "hour")
+    return hours.join(registered.agg(F.count_distinct("stationId").alias("registered")), ["place", "hour"]).select(
+        "place", "hour", *pollutants, "reporting", "registered"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow import schemas
-from smogflow.operators import cleaning
+from smogflow.operators import aggregates, cleaning
 from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
 from smogflow.streaming.sinks import path_exists
@@ -105,3 +105,28 @@ def clean_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
     checked = pm.unionByName(gas)
     clean_path, _ = validate_readings(checked, f"{run_folder(spark, 'clean_measurements')}/measurements")
     return _read_or_empty(spark, clean_path, checked.schema).drop("reason")
+
+
+HOURLY_AIR_SQL = f"""
+WITH clean AS ({CLEAN_MEASUREMENTS_SQL}),
+hours AS (
+  SELECT place, date_trunc('hour', event_time) AS hour,
+         avg(value) FILTER (pollutant = 'pm10') AS pm10, avg(value) FILTER (pollutant = 'co') AS co,
+         avg(value) FILTER (pollutant = 'o3') AS o3, avg(value) FILTER (pollutant = 'no2') AS no2,
+         count(DISTINCT stationId) AS reporting
+  FROM clean
+  GROUP BY ALL
+)
+SELECT h.*, (
+  SELECT count(DISTINCT s.stationId) FROM stations s
+  WHERE s.place = h.place AND s.valid_from < h.hour + INTERVAL 1 HOUR
+    AND (s.valid_until IS NULL OR s.valid_until > h.hour)
+) AS registered
+FROM hours h
+"""
+
+
+def hourly_air_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean of all four pollutants in each place and hour, and how many of its stations reported."""
+    measurements = clean_measurements_job(spark, folder)
+    return aggregates.hourly_air(measurements, read_table(spark, folder, "stations"), ["pm10", "co", "o3", "no2"])

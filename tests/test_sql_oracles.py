@@ -29,6 +29,7 @@ CASES = [
     (readings.station_gaps, readings.STATION_GAPS_SQL),
     (readings.place_name_variants, readings.PLACE_NAME_VARIANTS_SQL),
     (readings.pm10_alerts_by_normalized_place, readings.PM10_ALERTS_BY_NORMALIZED_PLACE_SQL),
+    (quality.hourly_air_job, quality.HOURLY_AIR_SQL),
     (quality.clean_measurements_job, quality.CLEAN_MEASUREMENTS_SQL),
     (readings.latest_pm10_per_station, readings.LATEST_PM10_PER_STATION_SQL),
     (readings.station_location_changes, readings.STATION_LOCATION_CHANGES_SQL),
