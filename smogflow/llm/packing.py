@@ -94,14 +94,49 @@ def plan(histogram: dict[int, int], capacity: int, rounds: int = 200) -> list[Ki
     A linear program over all ways to fill a sequence says how often to use
     each; it is solved approximately, rounded down, and what is left is added
     longest first where it fits best, in bulk for all pieces of a length.
+    What a length is worth in the program decides which pieces meet, so
+    several prices are tried until a plan needs no more sequences than any must.
     """
+    if not histogram:
+        return []
+    lengths = np.array(sorted(histogram), np.int64)
+    counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
+    prices = [_shares(lengths, capacity, parts) for parts in range(4)]
+    least = max(-(-int(counts @ price) // unit) for price, unit in prices)
+    best, fewest = [], None
+    for price, unit in prices:
+        fillings = _fractional(lengths, counts, price / unit + lengths / capacity / 64, capacity, rounds)
+        kinds = _filled_up(histogram, fillings, capacity)
+        needed = sum(many for many, _, _ in kinds)
+        if fewest is None or needed < fewest:
+            best, fewest = kinds, needed
+        if fewest <= least:
+            break
+    return best
+
+
+def _shares(lengths: np.ndarray, capacity: int, parts: int) -> tuple[np.ndarray, int]:
+    """Integer shares of a sequence that each length takes, and how many make up one sequence.
+
+    No filling has more than one sequence's worth, so their sum over all pieces
+    bounds the number of sequences from below.  With no ``parts`` a share is
+    the length itself; otherwise lengths are rounded down to one in ``parts``
+    after growing by one part: with one, all over half a sequence take it whole.
+    """
+    if not parts:
+        return lengths, capacity
+    grown = (parts + 1) * lengths
+    return np.where(grown % capacity, grown // capacity * capacity, parts * lengths), parts * capacity
+
+
+def _filled_up(histogram: dict[int, int], fillings: dict[tuple[int, ...], int], capacity: int) -> list[Kind]:
+    """Sequences of ``fillings`` and, longest first where they fit best, all other pieces."""
     left = dict(histogram)
     open_: dict[int, list[tuple[int, tuple[int, ...]]]] = defaultdict(list)
-    for filling, times in _fractional(histogram, capacity, rounds).items():
-        if count := int(times):
-            open_[capacity - sum(filling)].append((count, filling))
-            for length in filling:
-                left[length] -= count
+    for filling, count in fillings.items():
+        open_[capacity - sum(filling)].append((count, filling))
+        for length in filling:
+            left[length] -= count
     for length in sorted(left, reverse=True):
         count = left[length]
         for free in sorted(f for f in open_ if f >= length):
@@ -122,46 +157,53 @@ def plan(histogram: dict[int, int], capacity: int, rounds: int = 200) -> list[Ki
     return [(many, free, inside) for free, kinds in open_.items() for many, inside in kinds]
 
 
-def _fractional(histogram: dict[int, int], capacity: int, rounds: int) -> dict[tuple[int, ...], float]:
+def _fractional(
+    lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int, rounds: int
+) -> dict[tuple[int, ...], int]:
     """How often to use each filling, by multiplicative weights.
 
-    Every length has a weight that falls as its pieces are covered.  Each
-    round prices the most valuable filling by dynamic programming over the
-    room in a sequence and uses it for half of what its scarcest length has
-    left, so no length is ever used up beyond its count.
+    Every length has a weight, its price at first, that falls as its pieces are
+    covered.  Each round finds the most valuable filling by dynamic programming
+    over the room in a sequence and uses it for half of what its scarcest
+    length has left, so no length is ever used up beyond its count.
     """
-    lengths = np.array([n for n in sorted(histogram) if histogram[n] > 1 and n <= capacity // 2], np.int64)
-    if not len(lengths):
-        return {}
-    counts = np.array([histogram[n] for n in lengths.tolist()], float)
-    covered, times = np.zeros(len(lengths)), defaultdict(float)
+    left, times = counts.copy(), defaultdict(int)
     for _ in range(rounds):
-        # The lengths with most tokens left matter most, and keep the pricing small.
-        chosen = np.sort(np.argsort(-lengths * (counts - covered), kind="stable")[:256])
-        chosen = chosen[counts[chosen] - covered[chosen] >= 1]
+        chosen = np.flatnonzero(left)
         if not len(chosen):
             break
-        value = lengths[chosen] * np.exp(-0.05 * covered[chosen] / counts[chosen])
-        filling = _best_filling(lengths[chosen], value, capacity)
-        kinds, copies = np.unique(chosen[filling], return_counts=True)
-        amount = np.floor(((counts[kinds] - covered[kinds]) / copies).min() / 2 + 0.5)
-        if amount < 1:
-            covered[kinds] = counts[kinds]  # too few left for another sequence like this
-            continue
-        covered[kinds] += amount * copies
-        times[tuple(lengths[chosen[filling]].tolist())] += float(amount)
+        # Of the lengths that can meet in many ways, those with most tokens left keep the pricing small.
+        short = chosen[2 * lengths[chosen] <= capacity]
+        short = short[np.argsort(-lengths[short] * left[short], kind="stable")[:256]]
+        chosen = np.r_[np.sort(short), chosen[2 * lengths[chosen] > capacity]]
+        value = prices[chosen] * np.exp(-0.05 * (1 - left[chosen] / counts[chosen]))
+        filling = chosen[_best_filling(lengths[chosen], value, capacity)]
+        kinds, copies = np.unique(filling, return_counts=True)
+        amount = (int((left[kinds] // copies).min()) + 1) // 2
+        if amount:
+            left[kinds] -= amount * copies
+            times[tuple(lengths[filling].tolist())] += amount
+        else:
+            left[kinds[left[kinds] < copies]] = 0  # too few for another sequence like this
     return times
 
 
 def _best_filling(lengths: np.ndarray, value: np.ndarray, capacity: int) -> list[int]:
     """Indices of ``lengths`` (sorted) that fit in ``capacity`` together with the highest value."""
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(int(lengths[0]), capacity + 1):
+    short = int(np.searchsorted(lengths, capacity // 2, side="right"))
+    fits = np.searchsorted(lengths[:short], np.arange(capacity + 1), side="right")
+    for room in range(int(lengths[0]), capacity + 1) if short else ():
         total = value[: fits[room]] + best[room - lengths[: fits[room]]]
         top = int(total.argmax())
         best[room], last[room] = total[top], top
     filling, room = [], capacity
+    if short < len(lengths):  # at most one piece is longer than half a sequence
+        total = value[short:] + best[capacity - lengths[short:]]
+        top = int(total.argmax())
+        if total[top] > best[capacity]:
+            filling.append(short + top)
+            room -= int(lengths[short + top])
     while last[room] >= 0:
         filling.append(int(last[room]))
         room -= int(lengths[last[room]])
