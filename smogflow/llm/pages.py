@@ -36,6 +36,8 @@ AROUND_NAMES = re.compile(
     r"|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[-_ ])",
     re.IGNORECASE,
 )
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
+SENTENCE = 80  # characters from which a block counts as running text wherever it stands
 BROADCAST_HOSTS = 100_000
 
 Path = tuple[str, ...]
@@ -98,17 +100,49 @@ def text_blocks(html: str) -> list[tuple[Path, str, float]]:
 
 
 def best_container(html: str | None) -> tuple[str, float]:
-    """The container with most running text: its blocks count in full, those one level further in half."""
+    """The container with most running text, and its score.
+
+    Blocks count in full for their container and less for those around it,
+    which finds the heart of the article; its other parts are then taken in.
+    """
     scores: dict[Path, float] = defaultdict(float)
-    for path, text, free in text_blocks(html or ""):
-        inner = path[:-1] if path and path[-1].split(".")[0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre") else path
+    blocks = text_blocks(html or "")
+    for path, text, free in blocks:
+        inner = path[:-1] if path and _tag(path[-1]) in PARAGRAPHS else path
         for up, share in enumerate((1, 0.5, 0.25)):
             if len(inner) >= up:
                 scores[inner[: len(inner) - up]] += len(text) * free * share
     if not scores:
         return "", 0.0
     path, score = max(scores.items(), key=lambda item: (item[1], len(item[0]), item[0]))
-    return " ".join(path), score
+    return " ".join(_whole_article(blocks, path)), score
+
+
+def _tag(name: str) -> str:
+    return name.split(".")[0]
+
+
+def _whole_article(blocks: list[tuple[Path, str, float]], path: Path) -> Path:
+    """``path`` or the container around it up to which mostly running text is added.
+
+    Within an article element its outermost container is taken even if it adds
+    nothing, so pages with and without an introduction agree on the place.
+    """
+    for depth in range(len(path) - 1, -1, -1):
+        outer, added, running = path[:depth], 0, 0
+        in_article = any(_tag(name) in ("article", "main") for name in outer)
+        for at, text, free in blocks:
+            if at[:depth] == outer and at[: len(path)] != path:
+                added += len(text)
+                tag = _tag(at[-1]) if at else ""
+                # Short paragraphs outside an article are often notices of the site.
+                if free > 0.5 and (len(text) >= SENTENCE or tag == "h1" or (in_article and tag in PARAGRAPHS)):
+                    running += len(text)
+        if 2 * running < added:
+            break
+        if added or in_article:
+            path = outer
+    return path
 
 
 def text_below(html: str | None, path: str | None) -> str:
