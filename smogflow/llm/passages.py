@@ -154,12 +154,36 @@ def _near_another(seeds_: DataFrame, least: int) -> DataFrame:
     return seeds_.withColumn("near", near).filter("near").drop("near")
 
 
+def _with_first(seeds_: DataFrame) -> DataFrame:
+    """The rows of ``seeds_`` that several documents have, with the smallest id among these as ``other_id``."""
+    first = seeds_.groupBy("seed").agg(
+        F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
+    first = settle(first.filter("other_id != last").drop("last"))
+    return settle(join_groups(seeds_, first, "seed", "n", seeds_.count()).drop("n"))
+
+
+def _in_a_row(shared: DataFrame) -> DataFrame:
+    """Seeds made of two and of three ``shared`` ones in a row, each at the place of its first.
+
+    A few words also stand by chance in some earlier document, which then hides
+    the one that has the whole passage; two or three such runs in a row do not.
+    """
+    along = Window.partitionBy("doc_id").orderBy("at", "seed")
+    second, third = (F.lead("seed", i).over(along) for i in (1, 2))
+    rows = shared.select("doc_id", "seed", "at").distinct().withColumns({"second": second, "third": third})
+    two = F.when(F.col("second").isNotNull(), F.xxhash64("seed", "second"))
+    three = F.when(F.col("third").isNotNull(), F.xxhash64("seed", "second", "third"))
+    return rows.select("doc_id", F.explode(F.array(two, three)).alias("seed"), "at").filter("seed IS NOT NULL")
+
+
 def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words that ``documents`` (``doc_id``, ``text``) share.
 
-    Every seed leads to the document with the smallest id that has it, so each
-    document is compared with the first ones that hold its passages, and many
-    copies of a passage give one row each, not one for every pair.  Words are
+    Every seed, and every two or three in a row, lead to the document with the
+    smallest id that has them, so each document is compared with the first ones
+    that hold its passages, and many copies of a passage give a few rows each,
+    not one for every pair.  Words are
     what stands between ASCII white space, A-Z in lower case.  Passages that
     repeat within one document only are not reported; rows with a null id or
     text have none, and of rows that repeat an id one is read.
@@ -181,21 +205,15 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
                 )
 
     marked = settle(texts.mapInArrow(seeded, "doc_id long, seed long, at int"))
-    first = marked.groupBy("seed").agg(
-        F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")
-    )
-    first = settle(first.filter("other_id != last").drop("last"))
-    shared = settle(join_groups(marked, first, "seed", "n", marked.count()).drop("n"))
+    shared = _with_first(marked)
+    shared = settle(shared.unionByName(_with_first(settle(_in_a_row(shared)))))
     here = shared.filter("doc_id != other_id")  # seeds that an earlier document has too
     there = shared.filter("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other_at"))
     size = here.groupBy("seed").agg(F.count("*").alias("n"))
     places = settle(there.join(size, "seed"))
     matches = join_groups(_near_another(here, least), places, "seed", "n", here.count())
-    pairs = settle(
-        matches.groupBy("doc_id", "other_id").agg(
-            F.collect_list("at").alias("at"), F.collect_list("other_at").alias("other_at")
-        )
-    )
+    matches = matches.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("at", "other_at")).alias("both"))
+    pairs = settle(matches.select("doc_id", "other_id", "both.at", "both.other_at"))
 
     # The words of the documents in pairs only; a document that many others repeat is met by broadcast.
     involved = pairs.select("doc_id").unionByName(pairs.select(F.col("other_id").alias("doc_id"))).distinct()
