@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm import benchmark, exact, lines, lm, packing, pages, passages, shards, simhash, toxicity
+from smogflow.llm import benchmark, content, exact, lines, lm, packing, pages, passages
+from smogflow.llm import phrases, ranking, shards, simhash, toxicity
 from smogflow.llm.common import read_documents
 
 
@@ -82,3 +83,19 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page without what stands around it."""
     return pages.main_texts(read_documents(spark, folder, "pages"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its wording comes from."""
+    return ranking.ranked_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"), first=10)
+
+
+def content_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are worth training on, by the share of their lines that is content."""
+    documents = read_documents(spark, folder)
+    return content.judged_texts(documents, content.fit_lines(documents, read_documents(spark, folder, "labels")))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_documents(spark, folder), least=10, first=2000)
