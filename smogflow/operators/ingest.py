@@ -1,9 +1,10 @@
 """Decoding raw topic messages into typed measurement rows.
 
 A message decodes when its value is the magic byte ``00``, a 4-byte schema id
-registered for the topic's ``<topic>-value`` subject with the topic's record
-layout, and exactly one Avro record of that layout.  Anything else is set aside
-with the first reason that applies, and the job carries on:
+registered for the topic's ``<topic>-value`` subject, and exactly one Avro
+record of that schema.  Its fields are taken over by name, so messages of
+several schema versions give one table.  Anything else is set aside with the
+first reason that applies, and the job carries on:
 
 ``null_value``      the value is null
 ``too_short``       fewer than 5 bytes
@@ -30,31 +31,24 @@ BAD_BODY = "bad_body"
 
 ERROR_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "reason")
 
-_AVRO_TYPE = {T.StringType: "string", T.IntegerType: "int"}
 
+def writer_schemas(registry: DataFrame, topic: str) -> tuple[dict[int, avro.WriterSchema], dict[str, object]]:
+    """The schemas registered under ``<topic>-value`` by id, and the defaults of the highest version.
 
-def registered_ids(registry: DataFrame, topic: str, record: T.StructType) -> DataFrame:
-    """Schema ids registered under ``<topic>-value`` whose schema has ``record``'s layout.
-
-    The schema text is parsed with ``from_json`` and its field names and types
-    compared, in order, with the declared record, so a message is only read
-    with a layout its writer actually used.
+    A subject has one row per version, so reading them here is cheap.
     """
-    parsed = F.from_json(
-        F.col("schema_text"), "struct<type:string, fields:array<struct<name:string, type:string>>>"
-    )
-    names = F.array(*[F.lit(f.name) for f in record.fields])
-    types = F.array(*[F.lit(_AVRO_TYPE[type(f.dataType)]) for f in record.fields])
-    return (
+    rows = (
         registry.where(F.col("subject") == F.lit(f"{topic}-value"))
         .where(F.upper(F.col("schema_type")) == F.lit("AVRO"))
-        .withColumn("__schema", parsed)
-        .where(F.col("__schema.type") == F.lit("record"))
-        .where(F.transform(F.col("__schema.fields"), lambda f: f["name"]) == names)
-        .where(F.transform(F.col("__schema.fields"), lambda f: f["type"]) == types)
-        .select(F.col("schema_id").alias("__registered_id"))
-        .distinct()
+        .select("version", "schema_id", "schema_text")
+        .collect()
     )
+    writers = {r.schema_id: avro.WriterSchema.parse(r.schema_text) for r in sorted(rows)}
+    foreign = [number for number, writer in writers.items() if writer is None]
+    if foreign:
+        raise ValueError(f"schemas {foreign} of {topic} are not flat records")
+    latest = next(reversed(writers.values()), None)
+    return writers, latest.defaults if latest else {}
 
 
 def classify_topic(
@@ -64,25 +58,23 @@ def classify_topic(
 
     ``envelopes`` holds rows shaped like a Kafka source (binary key and value,
     topic, partition, offset, timestamp), batch or streaming; ``registry`` is
-    the batch table of registered schemas.  The envelope columns are kept as
-    they are.
+    the batch table of registered schemas, read when this is called.  Each
+    message is read with the schema it was written with.  The envelope columns
+    are kept as they are.
     """
     record = record or schemas.RECORD_OF_TOPIC[topic]
-    ids = registered_ids(registry, topic, record)
-    msgs = envelopes.where(F.col("topic") == F.lit(topic)).withColumn(
-        "__schema_id", avro.frame_schema_id(F.col("value"))
-    )
-    msgs = msgs.join(ids, F.col("__schema_id") == F.col("__registered_id"), "left")
-    msgs = avro.decode_record(msgs, "value", record, ok_col="__body_ok")
-    value = F.col("value")
+    writers, defaults = writer_schemas(registry, topic)
+    value, written = F.col("value"), F.col("__schema_id")
+    msgs = envelopes.where(F.col("topic") == F.lit(topic)).withColumn("__schema_id", avro.frame_schema_id(value))
+    msgs = avro.decode_versions(msgs, "value", "__schema_id", writers, record, defaults, ok_col="__body_ok")
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(F.octet_length(value) < avro.HEADER_BYTES, F.lit(TOO_SHORT))
         .when(~avro.has_magic(value), F.lit(BAD_MAGIC))
-        .when(F.col("__registered_id").isNull(), F.lit(UNKNOWN_SCHEMA))
+        .when(~written.isin(list(writers)), F.lit(UNKNOWN_SCHEMA))
         .when(~F.col("__body_ok"), F.lit(BAD_BODY))
     )
-    return msgs.withColumn("reason", reason).drop("__schema_id", "__registered_id", "__body_ok")
+    return msgs.withColumn("reason", reason).drop("__schema_id", "__body_ok")
 
 
 def decoded(classified: DataFrame, record: T.StructType) -> DataFrame:
