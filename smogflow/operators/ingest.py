@@ -120,37 +120,12 @@ def error_counts(error_rows: DataFrame) -> DataFrame:
     return error_rows.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def as_readings(decoded_rows: DataFrame, record: T.StructType) -> DataFrame:
-    """Decoded messages in history-table form: the record time becomes ``event_time``."""
-    return decoded_rows.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("event_time"),
-        "key",
-        *[f.name for f in record.fields],
-    )
-
-
-def upsert_by_position(existing: DataFrame, incoming: DataFrame, record: T.StructType) -> DataFrame:
-    """The readings table after upserting ``incoming`` by (partition, offset).
+def latest_by_position(history: DataFrame, record: T.StructType) -> DataFrame:
+    """One row of a readings history for each (partition, offset), without ``seq``.
 
-    ``existing`` is a history table (with ``seq``); ``incoming`` is
-    ``as_readings`` output.  An incoming row replaces existing rows at its
-    position; among existing rows sharing a position the largest ``seq`` wins.
-    The result has one row per position and is the same when the upsert is
-    run again on it.  The winner per position is picked with ``max`` over a
-    struct led by a priority, a partial aggregate.
+    Among rows sharing a position the largest ``seq`` wins, picked with ``max``
+    over a struct, a partial aggregate.
     """
-    fields = ["event_time", "key", *[f.name for f in record.fields]]
-    old = existing.select(
-        "partition",
-        "offset",
-        F.struct(F.lit(0).alias("p"), F.col("seq").alias("s"), *fields).alias("row"),
-    )
-    new = incoming.select(
-        "partition",
-        "offset",
-        F.struct(F.lit(1).alias("p"), F.lit(None).cast("long").alias("s"), *fields).alias("row"),
-    )
-    best = old.unionByName(new).groupBy("partition", "offset").agg(F.max("row").alias("row"))
+    fields = ["event_time", "key", *record.names]
+    best = history.groupBy("partition", "offset").agg(F.max(F.struct("seq", *fields)).alias("row"))
     return best.select("partition", "offset", *[F.col(f"row.{c}").alias(c) for c in fields])

@@ -4,84 +4,82 @@ the preview.
 
 Every job reads the topic export as a stream from the earliest offset, decodes
 it against the schema registry, skips undecodable messages and keeps a
-checkpoint per output, so a restart neither repeats nor loses messages.
+checkpoint per output.  Given a named ``Job``, it continues where the last run
+of that name stopped, and takes live topics in place of the export; without
+one, it works once through all there is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow import schemas
 from smogflow.functions.text import dump_line, record_json
 from smogflow.operators import ingest, joins
-from smogflow.session import run_folder
-from smogflow.sources.tables import read_table
-from smogflow.sources.topics import read_topic_export
+from smogflow.plans.messages import decoding
 from smogflow.streaming import jobs
-from smogflow.streaming.runner import (
-    RowBudget,
-    await_all,
-    run_available,
-    run_until,
-    start_all,
-    start_preview,
-)
-from smogflow.streaming.sinks import ChangelogFolder, append_to_folder, path_exists
-
-
-def _decodable(spark: SparkSession, folder: str, topic: str, max_files_per_trigger=None) -> DataFrame:
+from smogflow.streaming.job import Job
+from smogflow.streaming.runner import RowBudget, run_until, start_preview
+from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
+from smogflow.streaming.typed_log import TypedLog
+from smogflow.streaming.versions import path_exists
+
+COMPACT_EVERY = 20  # micro-batches of a published changelog
+
+
+def _decodable(job: Job, folder: str, topic: str) -> DataFrame:
     """Classified messages of ``topic`` that decode, envelope columns kept (key as bytes)."""
-    envelopes = read_topic_export(spark, folder, [topic], max_files_per_trigger=max_files_per_trigger)
-    registry = read_table(spark, folder, "schema_registry")
-    classified = ingest.classify_topic(envelopes, registry, topic)
+    classified = ingest.classify_topic(job.topic_messages(folder, [topic]), job.schemas(folder), topic)
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def _decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+def _decoded(job: Job, folder: str, topic: str) -> DataFrame:
     """Typed records of ``topic`` with partition, offset, timestamp and the key as text."""
-    record = schemas.RECORD_OF_TOPIC[topic]
-    return _decodable(spark, folder, topic).select(
+    return _decodable(job, folder, topic).select(
         "partition",
         "offset",
         "timestamp",
         F.col("key").cast("string").alias("key"),
-        *record.names,
+        *schemas.RECORD_OF_TOPIC[topic].names,
     )
 
 
-def gas_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def gas_count_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Running gas count per place from the raw gas topic, published as a text changelog.
 
     Returns the changelog folded latest-per-key.
     """
-    run = run_folder(spark, "gas_count_job")
-    out = ChangelogFolder(spark, f"{run}/gas-count-by-location", ["key"], jobs.COUNT_UPDATE)
-    counts = jobs.running_count(_decoded(spark, folder, schemas.GAS_TOPIC))
-    run_available(jobs.changelog_writer(counts, out, f"{run}/checkpoint", "gas_count_job"))
+    job = job or Job.once(spark, "gas_count_job")
+    out = ChangelogFolder(
+        spark, job.path("gas-count-by-location"), ["key"], jobs.COUNT_UPDATE, compact_every=COMPACT_EVERY
+    )
+    counts = jobs.running_count(_decoded(job, folder, schemas.GAS_TOPIC))
+    job.run({"gas_count": jobs.changelog_writer(counts, out)})
     return out.table()
 
 
-def pm10_max_job(spark: SparkSession, folder: str) -> DataFrame:
+def pm10_max_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Running PM10 maximum per place from the raw PM topic, published only while above 10.
 
     Publishes a changelog with tombstones, prints each update to the console,
     and keeps the filtered table readable as the view ``pm10_max``.  Returns
     that table.
     """
-    run = run_folder(spark, "pm10_max_job")
+    job = job or Job.once(spark, "pm10_max_job")
     out = ChangelogFolder(
         spark,
-        f"{run}/pm10-max-by-location",
+        job.path("pm10-max-by-location"),
         ["key"],
         jobs.MAX_UPDATE,
         tombstone_column="value",
+        compact_every=COMPACT_EVERY,
         view_name="pm10_max",
     )
-    top = jobs.running_filtered_max(_decoded(spark, folder, schemas.PM_TOPIC))
-    run_available(
-        jobs.changelog_writer(top, out, f"{run}/checkpoint", "pm10_max_job", print_to_console=True)
-    )
+    top = jobs.running_filtered_max(_decoded(job, folder, schemas.PM_TOPIC))
+    job.run({"pm10_max": jobs.changelog_writer(top, out, print_to_console=True)})
     return out.table()
 
 
@@ -102,102 +100,85 @@ def _joined_messages(gas: DataFrame, pm: DataFrame) -> DataFrame:
     )
 
 
-def gas_pm_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def gas_pm_join_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Republish each gas message once per PM message with the same key within five
     minutes, to the ``joined-streams`` folder."""
-    run = run_folder(spark, "gas_pm_join_job")
-    gas = _decodable(spark, folder, schemas.GAS_TOPIC)
-    pm = _decodable(spark, folder, schemas.PM_TOPIC)
+    job = job or Job.once(spark, "gas_pm_join_job")
+    gas, pm = (_decodable(job, folder, topic) for topic in (schemas.GAS_TOPIC, schemas.PM_TOPIC))
     joined = _joined_messages(gas, pm).select("partition", "offset", "key", "value", "timestamp")
-    run_available(
-        append_to_folder(joined, f"{run}/joined-streams", f"{run}/checkpoint", "gas_pm_join_job")
-    )
-    return spark.read.parquet(f"{run}/joined-streams")
+    job.run({"joined": append_to_folder(joined, job.path("joined-streams"))})
+    return spark.read.parquet(job.path("joined-streams"))
 
 
-def all_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
+def all_measurements_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Gas and PM readings side by side for the same station id within thirty minutes,
     appended to the persistent output ``allmeasurements``."""
-    run = run_folder(spark, "all_measurements_job")
+    job = job or Job.once(spark, "all_measurements_job")
     pairs = joins.side_by_side(
-        _decoded(spark, folder, schemas.GAS_TOPIC),
-        _decoded(spark, folder, schemas.PM_TOPIC),
+        _decoded(job, folder, schemas.GAS_TOPIC),
+        _decoded(job, folder, schemas.PM_TOPIC),
         ids=("partition", "offset"),
         key="stationId",
         distance=schemas.LONG_JOIN_WINDOW,
         time="timestamp",
     )
-    run_available(
-        append_to_folder(pairs, f"{run}/allmeasurements", f"{run}/checkpoint", "allmeasurements")
-    )
-    return spark.read.parquet(f"{run}/allmeasurements")
+    job.run({"allmeasurements": append_to_folder(pairs, job.path("allmeasurements"))})
+    return spark.read.parquet(job.path("allmeasurements"))
 
 
-def avg_pm10_table_job(spark: SparkSession, folder: str, compact_every: int = 10) -> DataFrame:
+def avg_pm10_table_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """The continuously updated table ``avgpm10_live`` of average PM10 per place from the raw PM topic."""
-    run = run_folder(spark, "avg_pm10_table_job")
+    job = job or Job.once(spark, "avg_pm10_table_job")
     table = ChangelogFolder(
         spark,
-        f"{run}/avgpm10",
+        job.path("avgpm10"),
         ["stationLocation"],
         jobs.AVERAGE_UPDATE,
-        compact_every=compact_every,
+        compact_every=COMPACT_EVERY,
         view_name="avgpm10_live",
     )
-    averages = jobs.running_average(_decoded(spark, folder, schemas.PM_TOPIC))
-    query = run_available(
-        jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avg_pm10_table_job")
-    )
-    table.compact_through_last(query)
+    averages = jobs.running_average(_decoded(job, folder, schemas.PM_TOPIC))
+    job.run({"avgpm10": jobs.changelog_writer(averages, table)})
     return table.table()
 
 
-def processor_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+def processor_outputs_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """The count, the filtered maximum and the five-minute join, started and stopped
     together on shared decoded inputs, one checkpoint per output.
 
-    Returns (output, key, value): the final count and maximum tables with values
-    as text, and every joined pair with the gas record as compact JSON.
+    Each topic is decoded once, into a log of typed records that the outputs
+    read.  Returns (output, key, value): the final count and maximum tables with
+    values as text, and every joined pair with the gas record as compact JSON.
     """
-    run = run_folder(spark, "processor_outputs_job")
-    gas = _decodable(spark, folder, schemas.GAS_TOPIC)
-    pm = _decodable(spark, folder, schemas.PM_TOPIC)
-
-    counts = ChangelogFolder(spark, f"{run}/count", ["key"], jobs.COUNT_UPDATE)
-    maxima = ChangelogFolder(spark, f"{run}/max", ["key"], jobs.MAX_UPDATE, tombstone_column="value")
-    joined = _joined_messages(gas, pm).select(
-        F.col("key").cast("string").alias("key"),
-        record_json(schemas.GAS_RECORD).alias("value"),
+    job = job or Job.once(spark, "processor_outputs_job")
+    logs = {t: TypedLog(spark, job.path(f"messages/{t}"), record) for t, record in schemas.RECORD_OF_TOPIC.items()}
+    gas, pm = logs[schemas.GAS_TOPIC], logs[schemas.PM_TOPIC]
+    counts = ChangelogFolder(spark, job.path("count"), ["key"], jobs.COUNT_UPDATE, compact_every=COMPACT_EVERY)
+    maxima = ChangelogFolder(
+        spark, job.path("max"), ["key"], jobs.MAX_UPDATE, tombstone_column="value", compact_every=COMPACT_EVERY
+    )
+    later = pm.stream().select(F.col("key").alias("__pm_key"), F.col("timestamp").alias("__pm_time"))
+    pairs = joins.interval_join(
+        gas.stream(), later, "key", "__pm_key", "timestamp", "__pm_time", schemas.SHORT_JOIN_WINDOW
     )
-    queries = start_all(
+    joined = pairs.select("key", record_json(schemas.GAS_RECORD).alias("value"))
+    job.run(
         {
-            "count": jobs.changelog_writer(
-                jobs.running_count(gas), counts, f"{run}/checkpoint/count", "count"
-            ),
-            "max": jobs.changelog_writer(
-                jobs.running_filtered_max(pm), maxima, f"{run}/checkpoint/max", "max"
-            ),
-            "joined": append_to_folder(
-                joined, f"{run}/joined", f"{run}/checkpoint/joined", "joined"
-            ),
-        }
-    )
-    await_all(queries)
-    return (
-        counts.table()
-        .select(F.lit("count").alias("output"), "key", "value")
-        .unionByName(
-            maxima.table().select(
-                F.lit("max").alias("output"), "key", F.col("value").cast("string").alias("value")
-            )
-        )
-        .unionByName(
-            spark.read.parquet(f"{run}/joined").select(F.lit("joined").alias("output"), "key", "value")
-        )
+            "count": jobs.changelog_writer(jobs.running_count(gas.stream()), counts),
+            "max": jobs.changelog_writer(jobs.running_filtered_max(pm.stream()), maxima),
+            "joined": append_to_folder(joined, job.path("joined")),
+        },
+        feeding={f"decode {t}": decoding(job, folder, [t], log) for t, log in logs.items()},
     )
+    outputs = {
+        "count": counts.table(),
+        "max": maxima.table().select("key", F.col("value").cast("string").alias("value")),
+        "joined": spark.read.parquet(job.path("joined")),
+    }
+    return reduce(DataFrame.unionByName, [t.select(F.lit(o).alias("output"), "key", "value") for o, t in outputs.items()])
 
 
-def gas_topic_dump_job(spark: SparkSession, folder: str) -> DataFrame:
+def gas_topic_dump_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Every decodable gas message from the earliest offset as a text line
     ``offset = <n>, key = <key>, value = <json> ``.
 
@@ -205,21 +186,17 @@ def gas_topic_dump_job(spark: SparkSession, folder: str) -> DataFrame:
     partition (``batch_id=<n>/partition=<p>``).  Returns the lines with their
     partition and the offset read back from the line.
     """
-    run = run_folder(spark, "gas_topic_dump_job")
-    lines = _decoded(spark, folder, schemas.GAS_TOPIC).select(
+    job = job or Job.once(spark, "gas_topic_dump_job")
+    lines = _decoded(job, folder, schemas.GAS_TOPIC).select(
         "partition",
         dump_line(F.col("offset"), F.col("key"), record_json(schemas.GAS_RECORD)).alias("line"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("partition").text(f"{run}/lines/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("partition").text(f"{job.path('lines')}/batch_id={batch_id}")
 
-    run_available(
-        lines.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .queryName("gas_topic_dump_job")
-    )
-    text = spark.read.text(f"{run}/lines") if path_exists(spark, f"{run}/lines") else None
+    job.run({"gas_topic_dump": lines.writeStream.foreachBatch(write)})
+    text = spark.read.text(job.path("lines")) if path_exists(spark, job.path("lines")) else None
     if text is None or "partition" not in text.columns:  # no message, so no folder of a partition
         return spark.createDataFrame([], "partition int, offset long, line string")
     return text.select(
@@ -235,15 +212,15 @@ PREVIEW_ROWS = 10
 def gas_stream_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten decodable gas records to arrive on the raw gas topic; the query
     then stops itself.  Within a partition, records are taken in offset order."""
-    run = run_folder(spark, "gas_stream_preview_job")
+    job = Job.once(spark, "gas_stream_preview_job")
     budget = RowBudget(PREVIEW_ROWS)
-    rows = _decodable(spark, folder, schemas.GAS_TOPIC).select(
+    rows = _decodable(job, folder, schemas.GAS_TOPIC).select(
         "partition", "offset", *schemas.GAS_FIELDS
     )
     query = start_preview(
         jobs.preview_writer(
-            rows, f"{run}/out", f"{run}/checkpoint", budget, ["offset", "partition"], "gas_stream_preview"
+            rows, job.path("out"), job.path("checkpoint"), budget, ["offset", "partition"], "gas_stream_preview"
         )
     )
     run_until(query, budget)
-    return spark.read.parquet(f"{run}/out").select("partition", "offset", *schemas.GAS_FIELDS)
+    return spark.read.parquet(job.path("out")).select("partition", "offset", *schemas.GAS_FIELDS)

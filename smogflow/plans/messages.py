@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from smogflow import schemas
 from smogflow.functions import avro
@@ -12,134 +13,54 @@ from smogflow.operators import ingest
 from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
 from smogflow.sources.topics import read_topic_export
-from smogflow.streaming.runner import run_available
-from smogflow.streaming.sinks import path_exists
-
-
-def _registry(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "schema_registry")
-
-
-def decode_topic_writer(
-    spark: SparkSession,
-    envelopes: DataFrame,
-    registry: DataFrame,
-    topic: str,
-    output_folder: str,
-    checkpoint: str,
-    name: str,
-):
-    """A streaming writer that decodes ``topic`` and writes each micro-batch once
-    to ``<output_folder>/batch_id=<n>``, split by outcome: typed records under
-    ``outcome=decoded`` and undecodable messages with their reason under
-    ``outcome=error`` (the error output).
-
-    One pass per batch, with no cached copy; each batch overwrites only its own
-    folder, so a retried batch is harmless, and the checkpoint resumes from the
-    saved position after a stop.  Read the outputs with ``read_decoded`` and
-    ``read_errors``.
-    """
-    record = schemas.RECORD_OF_TOPIC[topic]
-    classified = ingest.classify_topic(envelopes, registry, topic, record)
-    outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("error"))
-    rows = classified.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        *record.names,
-        "reason",
-        outcome.alias("outcome"),
-    )
+from smogflow.streaming.job import Job
+from smogflow.streaming.sinks import append_to_folder
+from smogflow.streaming.typed_log import TypedLog
+from smogflow.streaming.upsert import begin_table, merge_by_position
+from smogflow.streaming.versions import VersionedTable
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("outcome").parquet(
-            f"{output_folder}/batch_id={batch_id}"
-        )
 
-    return (
-        rows.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
+def decoding(job: Job, folder: str, topics: list[str], log: TypedLog, messages: str = "sensor_messages", registry: str = "schema_registry") -> DataStreamWriter:
+    """A writer that decodes ``topics`` into ``log``, each message once."""
+    registered, rows = job.schemas(folder, registry), None
+    for topic in topics:
+        envelopes = job.topic_messages(folder, [topic], messages)
+        classified = ingest.classify_topic(envelopes, registered, topic, log.record)
+        classified = classified.withColumn("schema_id", avro.frame_schema_id(F.col("value")))
+        rows = classified if rows is None else rows.unionByName(classified)
+    return log.writer(rows)
 
 
-def _outcome(spark: SparkSession, output_folder: str, outcome: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, output_folder):
-        return spark.createDataFrame([], schema)
-    # Declared, so that a run without any message reads as an empty table.
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())]))
-    rows = rows.parquet(output_folder)
-    return rows.where(F.col("outcome") == F.lit(outcome)).select(*schema.names)
+def _decoded(spark: SparkSession, folder: str, topic: str, job: Job) -> DataFrame:
+    log = TypedLog(spark, job.path("messages"), schemas.RECORD_OF_TOPIC[topic])
+    job.run({"decode": decoding(job, folder, [topic], log)})
+    return log.records().drop("topic", "schema_id")
 
 
-def read_decoded(spark: SparkSession, output_folder: str, topic: str) -> DataFrame:
-    """Typed records a ``decode_topic_writer`` run wrote."""
-    record = schemas.RECORD_OF_TOPIC[topic]
-    envelope = {f.name: f for f in schemas.ENVELOPE.fields}
-    fields = [envelope[c] for c in ("partition", "offset", "timestamp")]
-    schema = T.StructType(fields + [T.StructField("key", T.StringType())] + list(record.fields))
-    return _outcome(spark, output_folder, "decoded", schema)
-
-
-def read_errors(spark: SparkSession, output_folder: str) -> DataFrame:
-    """Undecodable messages, with their reason, a ``decode_topic_writer`` run wrote."""
-    envelope = {f.name: f for f in schemas.ENVELOPE.fields}
-    fields = [envelope[c] for c in ("topic", "partition", "offset", "timestamp")]
-    schema = T.StructType(
-        fields + [T.StructField("key", T.StringType()), T.StructField("reason", T.StringType())]
-    )
-    return _outcome(spark, output_folder, "error", schema)
-
-
-def _decode_run(spark: SparkSession, folder: str, topic: str, job: str) -> str:
-    run = run_folder(spark, job)
-    writer = decode_topic_writer(
-        spark,
-        read_topic_export(spark, folder, [topic]),
-        _registry(spark, folder),
-        topic,
-        f"{run}/decoded",
-        f"{run}/checkpoint",
-        job,
-    )
-    run_available(writer)
-    return f"{run}/decoded"
-
-
-def decode_gas_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_gas_messages(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Typed gas records from the raw gas topic; undecodable messages go to the error output."""
-    out = _decode_run(spark, folder, schemas.GAS_TOPIC, "decode_gas_messages")
-    return read_decoded(spark, out, schemas.GAS_TOPIC)
+    return _decoded(spark, folder, schemas.GAS_TOPIC, job or Job.once(spark, "decode_gas_messages"))
 
 
-def decode_pm_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_pm_messages(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Typed PM records from the raw PM topic; undecodable messages go to the error output."""
-    out = _decode_run(spark, folder, schemas.PM_TOPIC, "decode_pm_messages")
-    return read_decoded(spark, out, schemas.PM_TOPIC)
+    return _decoded(spark, folder, schemas.PM_TOPIC, job or Job.once(spark, "decode_pm_messages"))
 
 
-def decode_error_stream(spark: SparkSession, folder: str) -> DataFrame:
+def decode_error_stream(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Every undecodable message of both topics with its reason, appended to the
     named error output ``decode_errors`` as a stream."""
-    run = run_folder(spark, "decode_errors")
-    envelopes = read_topic_export(spark, folder)
-    errors = ingest.decode_errors(envelopes, _registry(spark, folder))
-    run_available(
-        errors.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{run}/decode_errors")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .queryName("decode_errors")
-    )
-    return spark.read.parquet(f"{run}/decode_errors").select(*ingest.ERROR_COLUMNS)
+    job = job or Job.once(spark, "decode_errors")
+    errors = ingest.decode_errors(job.topic_messages(folder), job.schemas(folder))
+    job.run({"decode_errors": append_to_folder(errors, job.path("decode_errors"))})
+    return spark.read.parquet(job.path("decode_errors")).select(*ingest.ERROR_COLUMNS)
 
 
 def decode_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages of each topic failed to decode, by reason."""
     envelopes = read_topic_export(spark, folder, streaming=False)
-    return ingest.error_counts(ingest.decode_errors(envelopes, _registry(spark, folder)))
+    registry = read_table(spark, folder, "schema_registry")
+    return ingest.error_counts(ingest.decode_errors(envelopes, registry))
 
 
 AVRO_ROUNDTRIP_SQL = """
@@ -235,18 +156,58 @@ def publish_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest ---------------------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, folder: str, topic: str, table: str, job: str) -> DataFrame:
+def _upserting(log: TypedLog, table: VersionedTable, keys: list[str], rename: dict[str, str]) -> DataStreamWriter:
+    """A writer that merges the records of ``log`` into ``table`` as they come."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_by_position(table, batch.withColumnsRenamed(rename), keys)
+
+    return log.stream().writeStream.foreachBatch(merge)
+
+
+def _ingest(spark: SparkSession, folder: str, topic: str, table: str, job: Job) -> DataFrame:
     record = schemas.RECORD_OF_TOPIC[topic]
-    out = _decode_run(spark, folder, topic, job)
-    incoming = ingest.as_readings(read_decoded(spark, out, topic), record)
-    return ingest.upsert_by_position(read_table(spark, folder, table), incoming, record)
+    keys, delivery = ["partition", "offset"], {f.name: f for f in schemas.DELIVERY_COLUMNS.fields}
+    columns = [delivery[c] for c in (*keys, "event_time", "key")]
+    stored = VersionedTable(spark, job.path(table), T.StructType(columns + list(record.fields)), view_name=f"{table}_live")
+    history = read_table(spark, folder, table)
+    begin_table(stored, ingest.latest_by_position(history, record), keys)
+    log = TypedLog(spark, job.path("messages"), record)
+    job.run(
+        {"upsert": _upserting(log, stored, keys, {"timestamp": "event_time"})},
+        feeding={"decode": decoding(job, folder, [topic], log)},
+    )
+    return stored.read()
+
 
+def ingest_gas_topic(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """Keep the gas readings table up to date with the raw gas topic, by (partition, offset).
 
-def ingest_gas_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The gas readings table after upserting the decoded raw gas topic by (partition, offset)."""
-    return _ingest(spark, folder, schemas.GAS_TOPIC, "gas_readings", "ingest_gas_topic")
+    The table begins as a copy of the history; later runs of the same job only
+    add what is new.  Returns the table.
+    """
+    return _ingest(spark, folder, schemas.GAS_TOPIC, "gas_readings", job or Job.once(spark, "ingest_gas_topic"))
 
 
-def ingest_pm_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The PM readings table after upserting the decoded raw PM topic by (partition, offset)."""
-    return _ingest(spark, folder, schemas.PM_TOPIC, "pm_readings", "ingest_pm_topic")
+def ingest_pm_topic(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """Keep the PM readings table up to date with the raw PM topic, by (partition, offset)."""
+    return _ingest(spark, folder, schemas.PM_TOPIC, "pm_readings", job or Job.once(spark, "ingest_pm_topic"))
+
+
+def ingest_mixed_versions_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """Both topics of the week in which producers were upgraded, as one typed table.
+
+    Every message is read with the schema it was written with.  Fields that an
+    older version lacks take the default of the newest one.  Returns the table,
+    one row for each message that decodes.
+    """
+    job = job or Job.once(spark, "ingest_mixed_versions")
+    keys, record = ["topic", "partition", "offset"], schemas.MEASUREMENT_RECORD
+    log = TypedLog(spark, job.path("messages"), record)
+    table = VersionedTable(spark, job.path("measurements"), T.StructType(log.schema.fields[:-2]), view_name="measurements")
+    topics = list(schemas.RECORD_OF_TOPIC)
+    job.run(
+        {"measurements": _upserting(log, table, keys, {})},
+        feeding={"decode": decoding(job, folder, topics, log, "upgrade_messages", "upgrade_schemas")},
+    )
+    return table.read()

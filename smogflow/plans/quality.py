@@ -9,7 +9,7 @@ from smogflow import schemas
 from smogflow.operators import aggregates, cleaning
 from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
-from smogflow.streaming.sinks import path_exists
+from smogflow.streaming.versions import path_exists
 
 
 def validate_readings(checked: DataFrame, folder: str) -> tuple[str, str]:

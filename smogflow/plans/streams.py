@@ -117,7 +117,7 @@ def count_by_location_stream(spark: SparkSession, folder: str) -> DataFrame:
 AVG_PM10_TABLE_SQL = readings.AVG_PM10_BY_LOCATION_SQL
 
 
-def avg_pm10_table(spark: SparkSession, folder: str, compact_every: int = 10) -> DataFrame:
+def avg_pm10_table(spark: SparkSession, folder: str) -> DataFrame:
     """Materialized table ``avgpm10`` of average PM10 per place, kept current per batch."""
     run = run_folder(spark, "avg_pm10_table")
     table = ChangelogFolder(
@@ -125,12 +125,11 @@ def avg_pm10_table(spark: SparkSession, folder: str, compact_every: int = 10) ->
         f"{run}/avgpm10",
         ["stationLocation"],
         jobs.AVERAGE_UPDATE,
-        compact_every=compact_every,
+        compact_every=10,
         view_name="avgpm10",
     )
     averages = jobs.running_average(read_table_stream(spark, folder, "pm_readings"))
-    query = run_available(jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avgpm10"))
-    table.compact_through_last(query)
+    run_available(jobs.changelog_writer(averages, table, f"{run}/checkpoint", "avgpm10"))
     return table.table()
 
 

@@ -42,6 +42,13 @@ def _record(fields: tuple[str, ...]) -> T.StructType:
 GAS_RECORD = _record(GAS_FIELDS)
 PM_RECORD = _record(PM_FIELDS)
 
+# Every measurement that any schema version of either topic has, for one table of both.
+MEASUREMENT_RECORD = T.StructType(
+    [T.StructField(name, T.StringType(), True) for name in STATION_FIELDS]
+    + [T.StructField(name, T.IntegerType(), True) for name in ("pm10", "pm25", *GAS_READINGS)]
+    + [T.StructField("unit", T.StringType(), True)]
+)
+
 # Columns that travel with a record but are not part of its Avro value.
 DELIVERY_COLUMNS = T.StructType(
     [

@@ -20,6 +20,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "sensor_messages": schemas.ENVELOPE,
     "changelog_records": schemas.CHANGELOG,
     "schema_registry": schemas.SCHEMA_REGISTRY,
+    "upgrade_messages": schemas.ENVELOPE,
+    "upgrade_schemas": schemas.SCHEMA_REGISTRY,
 }
 
 

@@ -38,17 +38,18 @@ def read_topic_export(
     topics: list[str] | None = None,
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
+    table: str = EXPORT_TABLE,
 ) -> DataFrame:
-    """Envelope rows of ``topics`` from the parquet export in ``folder``.
+    """Envelope rows of ``topics`` from the parquet export ``table`` in ``folder``.
 
     The envelope schema is declared, never inferred.  A filter on ``topic``
     reaches the scan (and prunes whole folders when the export is partitioned
     by topic).
     """
     if streaming:
-        df = read_table_stream(spark, folder, EXPORT_TABLE, max_files_per_trigger)
+        df = read_table_stream(spark, folder, table, max_files_per_trigger)
     else:
-        df = read_table(spark, folder, EXPORT_TABLE)
+        df = read_table(spark, folder, table)
     if topics:
         df = df.where(F.col("topic").isin(*topics))
     return df

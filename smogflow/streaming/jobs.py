@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from smogflow.functions.text import key_value_line
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 from smogflow.streaming.runner import RowBudget, first_rows_by
-from smogflow.streaming.sinks import ChangelogFolder
+from smogflow.streaming.sinks import ChangelogFolder, placed
 
 COUNT_UPDATE = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]
@@ -79,8 +79,8 @@ def print_updates(updates: DataFrame, key: str = "key", value: str = "value", ou
 def changelog_writer(
     updates: DataFrame,
     folder: ChangelogFolder,
-    checkpoint: str,
-    name: str,
+    checkpoint: str | None = None,
+    name: str | None = None,
     print_to_console: bool = False,
 ) -> DataStreamWriter:
     """Publish a streaming aggregate's changed rows to ``folder`` after each batch."""
@@ -90,12 +90,7 @@ def changelog_writer(
         if print_to_console:
             print_updates(batch, *folder.schema.names[:2])
 
-    return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
+    return placed(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint, name)
 
 
 def preview_writer(

@@ -1,54 +1,31 @@
 """Sinks that publish streaming results as folders of parquet files.
 
 ``ChangelogFolder`` keeps a table's updates: every micro-batch's changed rows
-go to their own ``batch_id=<n>`` folder, overwritten if the batch is retried,
-so a retry never applies twice.  Reading folds the updates latest-per-key by
-batch id, with a null value deleting the key.  ``compact`` writes the folded
-table as a snapshot so readers need not replay every update.  A snapshot keeps
-each row's batch id and the deleted keys, so folding snapshots and updates
-together is right whichever older files are still there.
+become part of a new version of the folder, and a repeated micro-batch changes
+nothing.  Reading folds the updates latest-per-key by batch id, with a null
+value deleting the key.  ``compact`` puts the folded table in the place of the
+updates, so readers need not replay every update.  It keeps each row's batch id
+and the deleted keys.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from smogflow.operators.changelog import fold_changelog
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders directly below ``path``, none if it does not exist."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory())
+from smogflow.streaming.versions import VersionedTable
 
 
 class ChangelogFolder:
-    """A keyed table kept as per-batch update folders plus compacted snapshots.
+    """A keyed table kept as the updates of each micro-batch.
 
     ``keys`` name the key columns; the other columns of the written rows are
     values, and a row whose ``tombstone_column`` is null deletes its key.
+    After every ``compact_every`` batches the updates are folded.  With
+    ``view_name`` the current table can be queried under that name.
     """
 
     def __init__(
@@ -62,48 +39,27 @@ class ChangelogFolder:
         view_name: str | None = None,
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
         self.tombstone_column = tombstone_column
         self.compact_every = compact_every
         self.view_name = view_name
-        self._written: set[str] = set()
-        self._retired: set[str] = set()
-
-    @property
-    def updates_path(self) -> str:
-        return f"{self.path}/updates"
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
+        with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        self.stored = VersionedTable(spark, path, with_id)
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changed rows; safe to repeat for the same batch."""
-        target = f"{self.updates_path}/batch_id={batch_id}"
-        updates.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
-        self._written.add(target)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch_id)
+        version = self.stored.latest()
+        if version.done.get("batch", -1) < batch_id:
+            self.stored.write(updates.withColumn("batch_id", F.lit(batch_id).cast("long")), done={"batch": batch_id})
+            if self.compact_every and len(version.parts) >= self.compact_every:
+                self.compact()
         if self.view_name:
             self.register(self.view_name)
 
     def updates(self) -> DataFrame:
-        """All stored updates with their ``batch_id``, from snapshots and update folders."""
-        parts = []
-        with_id = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        for parent in (self.updates_path, self.snapshots_path):
-            kept = [p for p in list_folders(self.spark, parent) if p not in self._retired]
-            if kept:
-                reader = self.spark.read.schema(with_id).option("basePath", parent)
-                parts.append(reader.parquet(*kept).select(*with_id.names))
-        if not parts:
-            return self.spark.createDataFrame([], with_id)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """All stored updates with their ``batch_id``."""
+        return self.stored.read()
 
     def table(self) -> DataFrame:
         """The current table: latest update per key, deleted keys left out."""
@@ -115,33 +71,15 @@ class ChangelogFolder:
             out = out.where(F.col(self.tombstone_column).isNotNull())
         return out
 
-    def compact(self, upto_batch: int) -> None:
-        """Write the folded table through ``upto_batch`` as a snapshot.
-
-        The update folders and the snapshot it replaces are no longer read from
-        then on, and removed by the next compaction, so a reader that has begun
-        can finish.  Only folders that this object wrote are removed; others
-        stay in place and are harmless.
-        """
+    def compact(self) -> None:
+        """Put the latest update of each key in the place of all updates."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        ups = self.updates().where(F.col("batch_id") <= upto_batch)
-        latest = ups.groupBy(*self.keys).agg(
+        latest = self.updates().groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("__row")
         )
-        snap = latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values + ["batch_id"]])
-        target = f"{self.snapshots_path}/snapshot={uuid.uuid4().hex}"
-        snap.write.parquet(target)
-        for old in sorted(self._retired):
-            delete_path(self.spark, old)
-        self._retired, self._written = self._written, {target}
-
-    def compact_through_last(self, query) -> None:
-        """Compact through the last batch a finished query wrote, if it wrote any."""
-        progress = query.lastProgress
-        if progress is not None and path_exists(self.spark, self.updates_path):
-            self.compact(int(progress["batchId"]))
-            if self.view_name:
-                self.register(self.view_name)
+        self.stored.write(latest.select(*self.keys, "__row.*"), keep=False)
+        if self.view_name:
+            self.register(self.view_name)
 
     def register(self, name: str) -> None:
         """Make the current table queryable as ``name`` in SQL.
@@ -149,19 +87,22 @@ class ChangelogFolder:
         With ``view_name`` set, the view is re-registered after every batch,
         so it always shows the batches completed so far.
         """
-        folded = self.table()
-        folded.createOrReplaceTempView(name)
+        self.table().createOrReplaceTempView(name)
 
 
-def append_to_folder(df: DataFrame, folder: str, checkpoint: str, name: str):
+def append_to_folder(
+    df: DataFrame, folder: str, checkpoint: str | None = None, name: str | None = None, partition_by: str | None = None
+) -> DataStreamWriter:
     """A writer that appends ``df``'s rows to a parquet folder (exactly once)."""
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", folder)
+    writer = writer.partitionBy(partition_by) if partition_by else writer
+    return placed(writer, checkpoint, name)
+
+
+def placed(writer: DataStreamWriter, checkpoint: str | None, name: str | None) -> DataStreamWriter:
+    """``writer`` with its checkpoint and name, where they are given; a job sets its own."""
+    writer = writer.option("checkpointLocation", checkpoint) if checkpoint else writer
+    return writer.queryName(name) if name else writer
 
 
 def kafka_writer(

@@ -62,7 +62,7 @@ def test_deleted_keys_stay_deleted_after_a_restart_and_compaction(spark, scratch
     again = table()
     again.write_batch(spark.createDataFrame([("a", None)], "key string, value string"), 1)
     reading = again.table()
-    again.compact(1)
+    again.compact()
     assert [tuple(r) for r in reading.collect()] == [("b", "1")]
-    again.compact(1)
+    again.compact()
     assert [tuple(r) for r in again.table().collect()] == [("b", "1")]
