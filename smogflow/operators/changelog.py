@@ -201,3 +201,16 @@ def fold_changelog(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(value)
     )
     return latest.where(F.col(value).isNotNull())
+
+
+def compare_tables(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Published text values beside the numbers they should be.
+
+    Both tables have ``topic``, ``key`` and ``value``; keys must be equal to the
+    last character.  A row that one side lacks has null there.  ``off_by`` is
+    the difference, null where a value is missing or isn't a plain number.
+    """
+    stored = published.select("topic", "key", F.col("value").alias("published"))
+    right = recomputed.select("topic", "key", F.col("value").cast("double").alias("recomputed"))
+    number = F.when(F.col("published").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col("published").cast("double"))
+    return stored.join(right, ["topic", "key"], "full").withColumn("off_by", F.abs(number - F.col("recomputed")))

@@ -67,11 +67,12 @@ def clean_measurements(readings: DataFrame, pollutants: list[str], stations: Dat
     Readings of 0 or below are sensor faults; of the others the one with the
     smallest ``seq`` counts.  ``stations`` holds the registered entries with
     the time each is valid; the latest entry wins where several are.  Rows
-    without one have a ``reason`` and no place; readings without a station id
-    are set aside as one row per time and pollutant.
+    without one have a ``reason`` and no place; of those without a station id
+    each record stays for itself.
     """
     first = [F.min_by(c, F.when(F.col(c) > 0, F.col("seq"))).alias(c) for c in pollutants]
-    firsts = readings.groupBy("stationId", "event_time").agg(*first)
+    unnamed = F.when(F.col("stationId").isNull(), F.col("seq")).alias("__unnamed")
+    firsts = readings.groupBy("stationId", "event_time", unnamed).agg(*first)
     entries = stations.select(
         F.col("stationId").alias("registered"),
         "valid_from",
@@ -83,7 +84,7 @@ def clean_measurements(readings: DataFrame, pollutants: list[str], stations: Dat
         & (F.col("valid_from") <= F.col("event_time"))
         & (F.col("valid_until").isNull() | (F.col("event_time") < F.col("valid_until")))
     )
-    placed = firsts.join(entries, holds, "left").groupBy("stationId", "event_time", *pollutants)
+    placed = firsts.join(entries, holds, "left").groupBy("stationId", "event_time", "__unnamed", *pollutants)
     values = F.array(*[F.struct(F.lit(c).alias("pollutant"), F.col(c).alias("value")) for c in pollutants])
     rows = placed.agg(F.max("entry").alias("entry")).select("stationId", "event_time", "entry", F.inline(values))
     reason = F.when(F.col("stationId").isNull(), "no_station_id").when(F.col("entry").isNull(), "unregistered_station")

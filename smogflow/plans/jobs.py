@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow import schemas
 from smogflow.functions.text import dump_line, record_json
-from smogflow.operators import ingest, joins
+from smogflow.operators import ingest, joins, sensors
 from smogflow.plans.messages import decoding
+from smogflow.sources.tables import read_table_stream
 from smogflow.streaming import jobs
 from smogflow.streaming.job import Job
 from smogflow.streaming.runner import RowBudget, run_until, start_preview
@@ -178,6 +179,34 @@ def processor_outputs_job(spark: SparkSession, folder: str, job: Job | None = No
     return reduce(DataFrame.unionByName, [t.select(F.lit(o).alias("output"), "key", "value") for o, t in outputs.items()])
 
 
+def station_status_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """The latest PM and gas reading of every station, as the table ``station_status``.
+
+    Begins with both histories and goes on with both raw topics.  All four are
+    read as streams by one query, whose state holds one row per station; late
+    and repeated records change nothing.
+    """
+    job = job or Job.once(spark, "station_status_job")
+
+    def aged(rows: DataFrame, time: str, live: int, partition: Column, place: str) -> DataFrame:
+        """Of equally old records a message comes after the history, then the later place in it counts."""
+        age = F.struct(F.col(time).alias("time"), F.lit(live).alias("live"), partition.alias("partition"), F.col(place).alias("place"))
+        return rows.withColumn("age", age)
+
+    latest = {}
+    for topic, table in ((schemas.PM_TOPIC, "pm_readings"), (schemas.GAS_TOPIC, "gas_readings")):
+        history = aged(read_table_stream(spark, folder, table), "event_time", 0, F.lit(0), "seq")
+        live = aged(_decoded(job, folder, topic), "timestamp", 1, F.col("partition"), "offset")
+        columns = ["age", *schemas.RECORD_OF_TOPIC[topic].names]
+        latest[topic] = history.select(*columns).unionByName(live.select(*columns))
+    status = sensors.station_status(latest[schemas.PM_TOPIC], latest[schemas.GAS_TOPIC])
+    table = ChangelogFolder(
+        spark, job.path("station_status"), ["stationId"], status.schema, compact_every=COMPACT_EVERY, view_name="station_status"
+    )
+    job.run({"station_status": jobs.changelog_writer(status, table)})
+    return table.table()
+
+
 def gas_topic_dump_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Every decodable gas message from the earliest offset as a text line
     ``offset = <n>, key = <key>, value = <json> ``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow import schemas
-from smogflow.operators import aggregates, cleaning
+from smogflow.operators import aggregates, cleaning, sensors
 from smogflow.session import run_folder
 from smogflow.sources.tables import read_table
 from smogflow.streaming.versions import path_exists
@@ -130,3 +130,26 @@ def hourly_air_job(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of all four pollutants in each place and hour, and how many of its stations reported."""
     measurements = clean_measurements_job(spark, folder)
     return aggregates.hourly_air(measurements, read_table(spark, folder, "stations"), ["pm10", "co", "o3", "no2"])
+
+
+SENSOR_AGREEMENT_SQL = f"""
+WITH levels AS (
+  SELECT stationId, place, pollutant, date_trunc('hour', event_time) AS hour, avg(value) AS level
+  FROM ({CLEAN_MEASUREMENTS_SQL})
+  GROUP BY ALL
+),
+shared AS (
+  SELECT a.stationId, a.place, a.pollutant, a.hour, any_value(a.level) AS own, avg(b.level) AS others
+  FROM levels a JOIN levels b
+    ON a.place = b.place AND a.pollutant = b.pollutant AND a.hour = b.hour AND a.stationId <> b.stationId
+  GROUP BY ALL
+)
+SELECT stationId, place, pollutant, count(*) AS hours, avg(own) AS own_mean, avg(others) AS others_mean
+FROM shared
+GROUP BY ALL
+"""
+
+
+def sensor_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's level beside that of the other stations at its place, to find drifting sensors."""
+    return sensors.sensor_agreement(clean_measurements_job(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,6 +198,31 @@ def changelog_to_table(spark: SparkSession, folder: str) -> DataFrame:
     ).select("topic", "key", "value")
 
 
+AUDIT_PUBLISHED_TABLES_SQL = f"""
+WITH published AS ({CHANGELOG_TO_TABLE_SQL}),
+recomputed AS (
+  SELECT '{schemas.GAS_COUNT_TOPIC}' AS topic, key, CAST(value AS DOUBLE) AS value FROM ({GAS_COUNT_BY_LOCATION_SQL})
+  UNION ALL SELECT '{schemas.PM10_MAX_TOPIC}', key, value FROM ({MAX_PM10_ALERTS_SQL})
+  UNION ALL SELECT '{schemas.PM10_AVG_TOPIC}', stationLocation, averagePM10 FROM ({AVG_PM10_BY_LOCATION_SQL})
+)
+SELECT topic, key, p.value AS published, r.value AS recomputed,
+       CASE WHEN regexp_full_match(p.value, '-?[0-9]+(\\.[0-9]+)?') THEN abs(TRY_CAST(p.value AS DOUBLE) - r.value) END AS off_by
+FROM (SELECT * FROM published WHERE topic IN (SELECT topic FROM recomputed)) p FULL JOIN recomputed r USING (topic, key)
+"""
+
+
+def audit_published_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The published count, maximum and average of each place beside what the histories give."""
+    tables = {
+        schemas.GAS_COUNT_TOPIC: gas_count_by_location(spark, folder),
+        schemas.PM10_MAX_TOPIC: max_pm10_alerts(spark, folder),
+        schemas.PM10_AVG_TOPIC: avg_pm10_by_location(spark, folder),
+    }
+    anew = [t.toDF("key", "value").select(F.lit(topic).alias("topic"), "key", F.col("value").cast("double")) for topic, t in tables.items()]
+    published = changelog_to_table(spark, folder).where(F.col("topic").isin(*tables))
+    return changelog.compare_tables(published, reduce(DataFrame.unionByName, anew))
+
+
 # --- interval joins ------------------------------------------------------------------
 
 JOIN_GAS_WITH_PM_SQL = """

@@ -37,7 +37,14 @@ def arriving(spark, scratch):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.gas_count_job, jobs.pm10_max_job, jobs.gas_pm_join_job, messages.ingest_gas_topic, messages.ingest_mixed_versions_job],
+    [
+        jobs.gas_count_job,
+        jobs.pm10_max_job,
+        jobs.gas_pm_join_job,
+        jobs.station_status_job,
+        messages.ingest_gas_topic,
+        messages.ingest_mixed_versions_job,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_job_continues_under_its_name(spark, arriving, job):

@@ -31,6 +31,8 @@ CASES = [
     (readings.pm10_alerts_by_normalized_place, readings.PM10_ALERTS_BY_NORMALIZED_PLACE_SQL),
     (quality.hourly_air_job, quality.HOURLY_AIR_SQL),
     (quality.clean_measurements_job, quality.CLEAN_MEASUREMENTS_SQL),
+    (quality.sensor_agreement_job, quality.SENSOR_AGREEMENT_SQL),
+    (readings.audit_published_tables_job, readings.AUDIT_PUBLISHED_TABLES_SQL),
     (readings.latest_pm10_per_station, readings.LATEST_PM10_PER_STATION_SQL),
     (readings.station_location_changes, readings.STATION_LOCATION_CHANGES_SQL),
     (readings.dedupe_gas_readings, readings.DEDUPE_GAS_READINGS_SQL),
