@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from smogflow import schemas
 from smogflow.functions.text import dump_line, record_json
@@ -25,6 +26,7 @@ from smogflow.streaming import jobs
 from smogflow.streaming.job import Job
 from smogflow.streaming.runner import RowBudget, run_until, start_preview
 from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
+from smogflow.streaming.totals import PlaceTotals
 from smogflow.streaming.typed_log import TypedLog
 from smogflow.streaming.versions import path_exists
 
@@ -207,6 +209,33 @@ def station_status_job(spark: SparkSession, folder: str, job: Job | None = None)
     return table.table()
 
 
+def tables_to_date_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """Gas count, largest and mean PM10 of each place from the histories up to the newest messages.
+
+    The histories come first, then both exports of raw messages.  A later run
+    of the same job adds what is new to the saved totals.  Undecodable messages
+    stand with their reason in the job's message logs; the table can be read as
+    ``place_totals`` while the job runs.
+    """
+    job = job or Job.once(spark, "tables_to_date_job")
+    totals = PlaceTotals(spark, job.path("places"), view_name="place_totals")
+
+    def adding(rows: DataFrame, source: str, order: str) -> DataStreamWriter:
+        columns = ["topic", "partition", "offset", F.col(order).alias("order"), "is_gas", "stationLocation", "pm10"]
+        rows = rows.withColumn("is_gas", F.col("topic") == schemas.GAS_TOPIC).select(*columns)
+        return rows.writeStream.foreachBatch(lambda batch, batch_id: totals.take_in(batch, source, batch_id))
+
+    for topic, table in ((schemas.PM_TOPIC, "pm_readings"), (schemas.GAS_TOPIC, "gas_readings")):
+        history = read_table_stream(spark, folder, table).withColumn("topic", F.lit(topic))
+        history = history if "pm10" in history.columns else history.withColumn("pm10", F.lit(None).cast("int"))
+        job.run({table: adding(history, table, "seq")})
+    for messages in ("sensor_messages", "upgrade_messages"):
+        log = TypedLog(spark, job.path(messages), schemas.MEASUREMENT_RECORD)
+        decode = decoding(job, folder, list(schemas.RECORD_OF_TOPIC), log, messages, "upgrade_schemas")
+        job.run({messages: adding(log.stream(), messages, "offset")}, feeding={f"decode {messages}": decode})
+    return totals.table()
+
+
 def gas_topic_dump_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
     """Every decodable gas message from the earliest offset as a text line
     ``offset = <n>, key = <key>, value = <json> ``.

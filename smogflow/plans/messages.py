@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from smogflow import schemas
 from smogflow.functions import avro
 from smogflow.operators import ingest
-from smogflow.session import run_folder
-from smogflow.sources.tables import read_table
+from smogflow.sources.tables import read_table, read_table_stream
 from smogflow.sources.topics import read_topic_export
 from smogflow.streaming.job import Job
 from smogflow.streaming.sinks import append_to_folder
@@ -88,46 +87,26 @@ def avro_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # --- publishing ---------------------------------------------------------------------
 
 
-def framed_messages(readings: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(messages, rejects) for one history table.
+def framed_messages(readings: DataFrame, topic: str) -> DataFrame:
+    """Readings of a history as messages of ``topic``, those that cannot be encoded marked.
 
-    A message is (seq, topic, key, value, timestamp): the station id as UTF-8
-    key bytes, the framed Avro record as the value and the record time as the
-    timestamp.  Rows with a null schema field cannot be encoded and are
-    returned as rejects with all their columns.
+    A message has ``seq``, ``topic``, ``key`` (the station id as UTF-8 bytes),
+    ``value`` (the framed Avro record) and ``timestamp`` (the record time).  A
+    row with a null schema field has no value; its ``outcome`` is ``rejected``
+    and it keeps its fields, which messages leave out.
     """
     record = schemas.RECORD_OF_TOPIC[topic]
     schema_id = schemas.GAS_SCHEMA_ID if topic == schemas.GAS_TOPIC else schemas.PM_SCHEMA_ID
-    complete = F.greatest(*[F.col(f.name).isNull().cast("int") for f in record.fields]) == 0
-    flagged = readings.withColumn("__complete", complete)
-    encoded = avro.encode_record(flagged.where("__complete"), record, schema_id)
-    messages = encoded.select(
+    rejected = F.col("value").isNull()
+    return avro.encode_record(readings, record, schema_id).select(
         "seq",
         F.lit(topic).alias("topic"),
         F.col("stationId").cast("binary").alias("key"),
         "value",
         F.col("event_time").alias("timestamp"),
+        *[F.when(rejected, F.col(name)).alias(name) for name in record.names],
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("message")).alias("outcome"),
     )
-    rejects = flagged.where(~F.col("__complete")).drop("__complete")
-    return messages, rejects
-
-
-def publish_readings(
-    gas: DataFrame, pm: DataFrame, messages_folder: str, rejects_folder: str
-) -> None:
-    """Encode both histories and append the messages to one folder per topic
-    (``topic=<name>``) and the rejected rows to ``rejects_folder``.
-
-    Like a topic producer this delivers at least once: running it again
-    appends the messages again.  Readers that need each record once
-    deduplicate by (topic, key, value, timestamp) or use the streaming jobs,
-    whose checkpoints make output exactly once.
-    """
-    gas_msgs, gas_rejects = framed_messages(gas, schemas.GAS_TOPIC)
-    pm_msgs, pm_rejects = framed_messages(pm, schemas.PM_TOPIC)
-    gas_msgs.unionByName(pm_msgs).write.mode("append").partitionBy("topic").parquet(messages_folder)
-    gas_rejects.write.mode("append").parquet(f"{rejects_folder}/topic={schemas.GAS_TOPIC}")
-    pm_rejects.write.mode("append").parquet(f"{rejects_folder}/topic={schemas.PM_TOPIC}")
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
@@ -140,17 +119,24 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     )
 
 
-def publish_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed gas and PM readings encoded as framed Avro messages keyed by station
-    id, written to one folder per topic; rows missing a field go to rejects."""
-    run = run_folder(spark, "publish_measurements")
-    publish_readings(
-        read_table(spark, folder, "gas_readings"),
-        read_table(spark, folder, "pm_readings"),
-        f"{run}/messages",
-        f"{run}/rejects",
-    )
-    return spark.read.parquet(f"{run}/messages").select("seq", "topic", "key", "value", "timestamp")
+def publish_measurements_job(spark: SparkSession, folder: str, job: Job | None = None) -> DataFrame:
+    """Typed gas and PM readings encoded as framed Avro messages keyed by station id.
+
+    Each history is read once, as a stream, and every reading is written once:
+    a later run of the same job publishes only what has been added since.
+    Messages and the rows set aside for a missing field stand apart in one
+    folder per topic.
+    """
+    job = job or Job.once(spark, "publish_measurements")
+    tables = {schemas.GAS_TOPIC: "gas_readings", schemas.PM_TOPIC: "pm_readings"}
+    writers = {}
+    for topic, table in tables.items():
+        framed = framed_messages(read_table_stream(spark, folder, table), topic)
+        writers[topic] = append_to_folder(framed, job.path(f"messages/{topic}"), partition_by="outcome")
+    job.run(writers)
+    published = [spark.read.parquet(job.path(f"messages/{topic}")).where("outcome = 'message'") for topic in tables]
+    columns = ["seq", "topic", "key", "value", "timestamp"]
+    return published[0].select(*columns).unionByName(published[1].select(*columns))
 
 
 # --- ingest ---------------------------------------------------------------------------

@@ -11,6 +11,9 @@ from smogflow import schemas
 from smogflow.operators import ingest
 from smogflow.plans import messages
 from smogflow.sources.tables import read_table
+from smogflow.streaming.job import Job
+from smogflow.streaming.upsert import merge_by_position
+from smogflow.streaming.versions import VersionedTable
 from tests.conftest import as_multiset, data_dir
 
 
@@ -119,10 +122,22 @@ def test_publish_then_decode_gives_back_the_readings(spark):
 
 def test_ingest_is_idempotent_and_keyed_by_position(spark):
     folder = os.path.join(data_dir(), "sf0.001")
-    once = messages.ingest_gas_topic(spark, folder)
+    once = messages.ingest_gas_topic(spark, folder, Job.named(spark, "ingest-twice"))
+    before = as_multiset(once.collect())
     assert once.count() == once.select("partition", "offset").distinct().count()
-    record = schemas.GAS_RECORD
-    again = ingest.upsert_by_position(
-        once.withColumn("seq", F.lit(0).cast("long")), once.drop("seq"), record
-    )
-    assert as_multiset(again.collect()) == as_multiset(once.collect())
+    again = messages.ingest_gas_topic(spark, folder, Job.named(spark, "ingest-twice"))
+    assert as_multiset(again.collect()) == before
+    # The same messages once more, as after a lost position, change no file.
+    table = VersionedTable(spark, Job.named(spark, "ingest-twice").path("gas_readings"), again.schema)
+    assert merge_by_position(table, again, ["partition", "offset"]) == 0
+
+
+def test_a_reading_is_published_once(spark, scratch):
+    """Readings arrive in two parts; a run in between and one too many publish nothing twice."""
+    folder = os.path.join(data_dir(), "odd")
+    os.symlink(os.path.join(folder, "pm_readings.parquet"), f"{scratch}/pm_readings.parquet")
+    gas = read_table(spark, folder, "gas_readings")
+    for half in ("seq % 2 = 0", "seq % 2 = 1", "false"):
+        gas.where(half).write.mode("append").parquet(f"{scratch}/gas_readings.parquet")
+        found = messages.publish_measurements_job(spark, scratch, Job.named(spark, "published-once"))
+    assert as_multiset(found.collect()) == as_multiset(messages.publish_measurements_job(spark, folder).collect())

@@ -6,6 +6,7 @@ import pytest
 
 from smogflow.plans import jobs, messages
 from smogflow.streaming.job import Job
+from smogflow.streaming.totals import PlaceTotals
 from smogflow.streaming.upsert import begin_table, merge_by_position
 from smogflow.streaming.versions import VersionedTable, list_names
 from tests.conftest import as_multiset, data_dir
@@ -42,6 +43,7 @@ def arriving(spark, scratch):
         jobs.pm10_max_job,
         jobs.gas_pm_join_job,
         jobs.station_status_job,
+        jobs.tables_to_date_job,
         messages.ingest_gas_topic,
         messages.ingest_mixed_versions_job,
     ],
@@ -112,3 +114,26 @@ def test_a_running_job_is_readable_and_stops_when_told(spark, arriving):
     assert not runner.is_alive()
     ended = jobs.processor_outputs_job(spark, arriving.folder, Job.named(spark, "running"))
     assert as_multiset(ended.where("output != 'joined'").collect()) == want
+
+
+def test_totals_count_a_record_once_whatever_happens(spark, scratch, monkeypatch):
+    def batch(offsets, place="Ptuj", pm10=20):
+        rows = [("t", 0, o, i, pm10 is None, place, pm10) for i, o in enumerate(offsets)]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long, order long, is_gas boolean, stationLocation string, pm10 int")
+
+    totals = PlaceTotals(spark, f"{scratch}/places", view_name="places_so_far")
+    totals.take_in(batch([0, 1, 1, 32767, 32768]), "a", 0)
+    totals.take_in(batch([0, 1, 1, 32767, 32768]), "a", 0)  # the same batch after a stop
+    totals.take_in(batch([1, 32768, 5_000_000_000]), "a", 1)  # two late copies and a new record
+    # A stop between the totals and the positions: the batch is repeated, and copies still don't count.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(PlaceTotals, "_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            totals.take_in(batch([7], "Koper", 5), "b", 0)
+    again = PlaceTotals(spark, f"{scratch}/places", view_name="places_so_far")
+    again.take_in(batch([7], "Koper", 5), "b", 0)
+    again.take_in(batch([7, 8], "Koper", None), "b", 1)
+    want = [("Koper", 1, None, 5.0), ("Ptuj", 0, 20, 20.0)]
+    assert sorted(map(tuple, again.table().collect())) == want == sorted(map(tuple, spark.table("places_so_far").collect()))
+    assert again.totals.read().where("stationLocation = 'Ptuj'").first()["readings"] == 5
+    assert sorted(tuple(r) for r in again.changes.table().collect()) == want

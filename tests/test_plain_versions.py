@@ -102,3 +102,26 @@ def test_station_status_is_the_latest_of_each(spark, scale):
         readings = [pm_age[0], pm.get("pm10"), gas_age[0], *[gas.get(n) for n in schemas.GAS_READINGS]]
         want.append((station, later["stationLocation"], *readings))
     assert as_multiset(jobs.station_status_job(spark, folder).collect()) == as_multiset(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tables_to_date_count_every_record_once(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    records = {}
+    for side, topic in (("pm", schemas.PM_TOPIC), ("gas", schemas.GAS_TOPIC)):
+        rows = pq.read_table(os.path.join(folder, f"{side}_readings.parquet")).to_pylist()
+        for row in sorted(rows, key=lambda row: row["seq"]):
+            records.setdefault((topic, row["partition"], row["offset"]), row)
+    for name in ("sensor_messages", "upgrade_messages"):
+        for at, (*_, record) in plain_records(folder, name, "upgrade_schemas").items():
+            records.setdefault(at, record)
+    want = []
+    places = {}
+    for (topic, *_), record in records.items():
+        gas, values = places.setdefault(record["stationLocation"], ([], []))
+        gas += [1] * (topic == schemas.GAS_TOPIC)
+        values += [v for v in [record.get("pm10")] if v is not None]
+    for place, (gas, values) in places.items():
+        top = max(values, default=0)
+        want += [(place, len(gas), top if top > 10 else None, sum(values) / len(values) if values else None)] * (place is not None)
+    assert as_multiset(jobs.tables_to_date_job(spark, folder).collect()) == as_multiset(want)
