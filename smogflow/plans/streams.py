@@ -14,9 +14,10 @@ from smogflow import schemas
 from smogflow.operators import joins
 from smogflow.plans import readings
 from smogflow.session import run_folder
-from smogflow.sources.tables import read_table_stream
+from smogflow.sources.tables import read_table, read_table_stream
 from smogflow.sources.topics import key_text, read_topic_export
 from smogflow.streaming import jobs
+from smogflow.streaming.job import Job
 from smogflow.streaming.runner import RowBudget, run_available, run_until, start_preview
 from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
 
@@ -82,13 +83,16 @@ PREVIEW_ROWS = 10
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten gas readings to arrive, every column; the query then stops itself.
 
-    Part files have no order, so all that are there are read in one micro-batch,
-    of which every task passes on its first ten rows only.
+    Part files have no order, so all that are there are in one micro-batch.  Any
+    ten rows tell how far the first ten can reach at most; that limit goes down
+    to the scan, which passes over all files and row groups beyond it.
     """
     run = run_folder(spark, "stream_preview")
     budget = RowBudget(PREVIEW_ROWS)
+    some = [r.seq for r in read_table(spark, folder, "gas_readings").select("seq").limit(PREVIEW_ROWS).collect()]
+    arrivals = read_table_stream(spark, folder, "gas_readings")
     writer = jobs.preview_writer(
-        read_table_stream(spark, folder, "gas_readings"),
+        arrivals.where(F.col("seq") <= max(some)) if len(some) == PREVIEW_ROWS else arrivals,
         f"{run}/out",
         f"{run}/checkpoint",
         budget,
@@ -164,16 +168,24 @@ def print_pm10_max_updates(spark: SparkSession, folder: str) -> DataFrame:
 JOIN_LATE_ARRIVALS_SQL = readings.JOIN_GAS_WITH_PM_SQL
 
 
-def join_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def join_late_arrivals(
+    spark: SparkSession, folder: str, job: Job | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """The five-minute gas-PM join over both histories read as streams, with
-    24 hours of allowed lateness and checkpointed join state."""
-    run = run_folder(spark, "join_late_arrivals")
+    24 hours of allowed lateness and checkpointed join state.
+
+    Histories whose files were written in arrival order can be admitted in
+    micro-batches of about ``max_bytes_per_trigger``.  The
+    watermark then moves from batch to batch, and the state holds little more
+    than the allowed lateness, however long the history is.
+    """
+    job = job or Job.once(spark, "join_late_arrivals")
     pairs = joins.gas_with_pm(
-        read_table_stream(spark, folder, "gas_readings"),
-        read_table_stream(spark, folder, "pm_readings"),
+        read_table_stream(spark, folder, "gas_readings", max_bytes_per_trigger=max_bytes_per_trigger),
+        read_table_stream(spark, folder, "pm_readings", max_bytes_per_trigger=max_bytes_per_trigger),
         key="key",
         distance=schemas.SHORT_JOIN_WINDOW,
         lateness=schemas.ALLOWED_LATENESS,
     )
-    run_available(append_to_folder(pairs, f"{run}/out", f"{run}/checkpoint", "join_late_arrivals"))
-    return spark.read.parquet(f"{run}/out")
+    job.run({"joined": append_to_folder(pairs, job.path("joined"))})
+    return spark.read.parquet(job.path("joined"))

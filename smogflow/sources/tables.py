@@ -42,6 +42,7 @@ def read_table_stream(
     folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of ``name`` from ``folder``: its existing files first, then new ones.
 
@@ -49,10 +50,16 @@ def read_table_stream(
     already there, which is the file-export form of reading a topic from the
     earliest offset.  The table may be one file or a folder of part files: the
     path is given as a pattern, which the file source accepts for either.
+
+    Files are admitted by age, all at once or, with a limit on their number or
+    size, in bounded micro-batches.  Set a limit only where files were written
+    in the order their rows arrived.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(re.sub("t$", "[t]", table_path(folder, name)))
 
 

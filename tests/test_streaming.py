@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from smogflow import schemas
 from smogflow.operators import joins
 from smogflow.plans.restart import gas_count_changelog, run_gas_count
+from smogflow.plans.streams import join_late_arrivals
 from smogflow.sources.tables import read_parts_stream
 from smogflow.streaming import jobs
+from smogflow.streaming.job import Job
 from smogflow.streaming.runner import run_available
 from smogflow.streaming.sinks import ChangelogFolder
 from tests.fixtures import GAS, gas_df, pm_df, write_one_file_per_row
@@ -171,3 +173,19 @@ def test_replay_over_many_batches_ends_at_the_batch_result(spark, scratch):
     want = {r.stationLocation: r.averagePM10 for r in aggregates.avg_pm10_by_location(pm).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_join_state_stays_small_over_many_files(spark, scratch):
+    """Two weeks of made-up readings, one file a day: all pairs are found, and the state holds about two days."""
+    day = 24 * 3600_000
+    gas = [(i, i * day // 4, "E1", "Ptuj", 1, 1, 1) for i in range(56)]
+    pm = [(100 + i, i * day // 4 + 60_000, "E1", "Ptuj", 5) for i in range(56)]
+    for start in range(0, 56, 4):
+        gas_df(spark, gas[start : start + 4]).coalesce(1).write.mode("append").parquet(f"{scratch}/gas_readings.parquet")
+        pm_df(spark, pm[start : start + 4]).coalesce(1).write.mode("append").parquet(f"{scratch}/pm_readings.parquet")
+    job = Job.named(spark, "two-weeks")
+    found = join_late_arrivals(spark, scratch, job, max_bytes_per_trigger=1)
+    assert sorted((r.seq, r.pm_seq) for r in found.collect()) == [(i, 100 + i) for i in range(56)]
+    (query,) = job.queries.values()
+    held = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+    assert len(held) >= 14 and max(held) <= 40 and held[-1] <= max(held[:6])
