@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from smogflow.llm.common import settle
 
-# Which words of a window count: any single replaced word, and most pairs, leave one mask untouched.
-MASKS = ("111010110", "110110101", "101101011", "011101101")
+# Which words of a window count.  Short masks with gaps fit between replaced words: with one word in five
+# replaced at random, they find practically every passage of 12 words or more.
+MASKS = ("1101011", "1110011", "1011101")
 # Seeds that are broadcast together; a larger benchmark is looked up in several blocks.
 SEEDS_AT_ONCE = 1_000_000
 MISMATCH_COST = 4
@@ -40,9 +41,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: int =
 
     Words are runs of letters and digits in lower case.  An overlap is a
     stretch of at least ``least`` words at the same distance in both texts, of
-    which four in five or more agree, and that no longer or shorter stretch
-    around the same seeds beats.  Items with fewer words, and null texts or
-    ids, have no overlaps; repeated rows are reported once.
+    which four in five or more agree; the longest one counts.  Items with fewer
+    words are found where all their words stand in a row; those under 7 words
+    say too little to be looked for.  Null texts and ids have no overlaps, and
+    repeated rows are reported once.
 
     Returns one row per document, item and offset: ``doc_id``, ``item_id``,
     ``doc_start``, ``item_start`` (in words), ``n_words`` and ``n_equal``.
@@ -71,11 +73,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: int =
     equal = F.zip_with(
         F.slice("hashes", F.col("doc_from") + 1, both), F.slice("item", F.col("item_from") + 1, both), lambda a, b: a == b
     )
-    stretch = sides.select("doc_id", "item_id", "item_from", "doc_from", _best_stretch(equal).alias("best"))
+    words = F.size("item").alias("words")
+    stretch = sides.select("doc_id", "item_id", "item_from", "doc_from", words, equal.alias("equal"))
+    stretch = stretch.withColumn("best", _longest_stretch(F.col("equal")))
     length = (F.col("best.end") - F.col("best.start")).alias("n_words")
-    agreed = ((F.col("best.score") + MISMATCH_COST * length) / (MISMATCH_COST + 1)).cast("int")
+    agreed = F.size(F.filter(F.slice("equal", F.col("best.start") + 1, length), lambda same: same))
+    whole_item = (F.col("words") < least) & (length == F.col("words")) & (agreed == length)
     return (
-        stretch.filter(length >= least)
+        stretch.filter((length >= least) | whole_item)
         .select(
             "doc_id",
             "item_id",
@@ -88,24 +93,29 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: int =
     )
 
 
-def _best_stretch(equal: Column) -> Column:
-    """The stretch with the highest score: 1 for an equal word, ``MISMATCH_COST`` off for another."""
-    zero = F.lit(0)
-    state = F.struct(
-        zero.alias("at"), zero.alias("run"), zero.alias("begun"), zero.alias("score"), zero.alias("start"), zero.alias("end")
-    )
+def _longest_stretch(equal: Column) -> Column:
+    """``start`` and ``end`` of the longest stretch that begins and ends with an equal word and has four in five.
+
+    With 1 for an equal word and ``MISMATCH_COST`` off for another, that is the
+    longest stretch whose sum isn't negative.  It begins where the running sum
+    is lower than ever before, so only those places are remembered.
+    """
+    zero, lows = F.lit(0), F.array().cast("array<struct<sum:int,at:int>>")
+    state = F.struct(zero.alias("at"), zero.alias("sum"), lows.alias("lows"), zero.alias("start"), zero.alias("end"))
 
     def step(s: Column, same: Column) -> Column:
-        run = F.when(same, s["run"] + 1).otherwise(F.greatest(zero, s["run"] - MISMATCH_COST))
-        begun = F.when(s["run"] == 0, s["at"]).otherwise(s["begun"])
-        better = run > s["score"]
+        lowest = F.get(s["lows"], F.size(s["lows"]) - 1)["sum"]
+        new_low = same & (lowest.isNull() | (s["sum"] < lowest))
+        lows = F.when(new_low, F.array_append(s["lows"], F.struct(s["sum"].alias("sum"), s["at"].alias("at")))).otherwise(s["lows"])
+        total = s["sum"] + F.when(same, 1).otherwise(-MISMATCH_COST)
+        start = F.get(F.filter(lows, lambda low: low["sum"] <= total), zero)["at"]
+        longer = same & (s["at"] + 1 - start > s["end"] - s["start"])
         return F.struct(
             (s["at"] + 1).alias("at"),
-            run.alias("run"),
-            begun.alias("begun"),
-            F.when(better, run).otherwise(s["score"]).alias("score"),
-            F.when(better, begun).otherwise(s["start"]).alias("start"),
-            F.when(better, s["at"] + 1).otherwise(s["end"]).alias("end"),
+            total.alias("sum"),
+            lows.alias("lows"),
+            F.when(longer, start).otherwise(s["start"]).alias("start"),
+            F.when(longer, s["at"] + 1).otherwise(s["end"]).alias("end"),
         )
 
     return F.aggregate(equal, state, step)

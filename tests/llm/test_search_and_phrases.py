@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smogflow.llm import content, phrases, ranking
+from smogflow.llm import benchmark, content, phrases, ranking
 
 DRAW = random.Random(11)
 WORDS = ["".join(DRAW.choice("abdeghilmnorstuvé") for _ in range(DRAW.randint(1, 6))) for _ in range(400)]
@@ -195,3 +195,28 @@ def test_content_is_told_from_menus(spark, odd):
     assert not any(r["kept"] for r in found if r["base_failed"])
     assert content.fit_lines(table, labels.filter("quality = 1")) is None
     assert content.judged_texts(odd.filter("false"), None).count() == 0
+
+
+# --- benchmark passages with replaced words ----------------------------------------------------
+
+
+def test_edited_benchmark_items_are_found(spark):
+    """Items with up to one word in five replaced, at random places, in texts made up for the test."""
+    draw, every = random.Random(8), [f"w{i}" for i in range(4000)]
+    items, documents, exact = [], [], {}
+    for i in range(240):
+        words = draw.choices(every, k=draw.choice([12, 13, 15, 20, 30, 60]))
+        edited = list(words)
+        for at in draw.sample(range(1, len(words) - 1), draw.randint(0, len(words) // 5)):
+            edited[at] = "other"
+        before, after = (draw.choices(every, k=draw.randint(0, 30)) for _ in range(2))
+        items.append((i, " ".join(words)))
+        documents.append((i, " ".join(before + edited + after)))
+        exact[i] = (len(before), len(words), sum(a == b for a, b in zip(words, edited)))
+    items += [(900, "seven words stand here in a row"), (901, "six words are far too few")]
+    documents += [(900, "so seven words stand here in a row today"), (901, "six words are far too few"), (902, "seven words stand there in a row")]
+    table, bench = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    rows = benchmark.benchmark_overlaps(table, bench).collect()
+    found = {r["doc_id"]: (r["doc_start"], r["n_words"], r["n_equal"]) for r in rows}
+    assert all(r["doc_id"] == r["item_id"] for r in rows) and found.pop(900) == (1, 7, 7)
+    assert len(found) >= 0.99 * len(exact) and all(exact[i] == where for i, where in found.items())
