@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,10 +20,9 @@ from pyspark.sql.window import Window
 from smogflow.llm.common import join_groups, settle
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>|<[!?][^<>]*>", re.DOTALL
 )
-CLASSES = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements whose content is not text.
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title"}
 INLINE = set(
@@ -33,29 +33,60 @@ EMPTY = {"hr", "input", "area", "col", "embed", "source", "track", "param"}
 # Elements, and words in classes and ids, of what stands around an article.
 AROUND = {"nav", "footer", "aside", "form", "button", "head", "dialog", "menu"}
 AROUND_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|modal|nav\w*|newsletter"
+    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|com?ment\w*|kom?mentar\w*|cookies?|disqus|footer|menu|modal|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[-_ ])",
     re.IGNORECASE,
 )
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
 SENTENCE = 80  # characters from which a block counts as running text wherever it stands
 BROADCAST_HOSTS = 100_000
+MOST_DEEP = 64  # elements nested deeper than this belong to the one around them
 
 Path = tuple[str, ...]
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet."""
+
+    tag: str
+    path: Path
+    in_article: bool
+    around: bool  # part of what stands around the article
+
+
+def _opened(tag: str, attributes: str, outer: _Open) -> _Open:
+    """The element that begins with this tag inside ``outer``.
+
+    Within an article, headings and sections have ids that say what they are
+    about, such as ``related-work``.  There an id counts only if it is no more
+    than the name of a surrounding, and headings and paragraphs always stay.
+    """
+    found = [(kind.lower(), "".join(value)) for kind, *value in NAMES.findall(attributes)]
+    names = " ".join(value for _, value in found)
+    in_article = outer.in_article or tag in ("article", "main")
+    if tag in ("html", "body", "article", "main") or (outer.in_article and tag in PARAGRAPHS):
+        named = False
+    elif outer.in_article:
+        named = any(AROUND_NAMES.fullmatch(v) if kind == "id" else AROUND_NAMES.search(v) for kind, v in found)
+    else:
+        named = bool(AROUND_NAMES.search(names))
+    around = outer.around or tag in AROUND or (tag == "header" and not in_article) or named
+    general = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
+    return _Open(tag, (*outer.path, general), in_article, around)
+
+
 def text_blocks(html: str) -> list[tuple[Path, str, float]]:
     """Blocks of a page outside its surroundings: path, text and the share of it that is no link."""
     blocks: list[tuple[Path, str, float]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, name in paths, whether it is around the article
+    stack = [_Open("", (), False, False)]
     words: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, too_deep = 0, False, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(words)).split())
-        if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(name for _, name, _ in stack), text, 1 - min(1.0, linked / len(text))))
+        if text and not stack[-1].around:
+            blocks.append((stack[-1].path, text, 1 - min(1.0, linked / len(text))))
         words.clear()
         linked = 0
 
@@ -77,24 +108,18 @@ def text_blocks(html: str) -> list[tuple[Path, str, float]]:
                 words.append(" ")
         else:
             close_block()
-            if closing:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
-                        break
+            if closing and too_deep:
+                too_deep -= 1
+            elif closing:
+                depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag), len(stack))
+                del stack[depth:]
             elif tag not in EMPTY and not match[3].endswith("/"):
-                if stack and stack[-1][0] == "p":  # a paragraph ends where another block begins
+                if stack[-1].tag == "p":  # a paragraph ends where another block begins
                     stack.pop()
-                names = " ".join("".join(found) for found in NAMES.findall(match[3]))
-                inside_article = any(t in ("article", "main") for t, _, _ in stack)
-                around = (
-                    (stack[-1][2] if stack else False)
-                    or tag in AROUND
-                    or (tag == "header" and not inside_article)
-                    or (tag not in ("html", "body", "article", "main") and bool(AROUND_NAMES.search(names)))
-                )
-                general = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-                stack.append((tag, general, around))
+                if len(stack) > MOST_DEEP:
+                    too_deep += 1
+                else:
+                    stack.append(_opened(tag, match[3], stack[-1]))
     words.append(html[at:])
     close_block()
     return blocks

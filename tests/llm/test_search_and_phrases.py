@@ -4,13 +4,14 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smogflow.llm import benchmark, content, phrases, ranking
+from smogflow.llm import benchmark, content, pages, phrases, ranking
 
 DRAW = random.Random(11)
 WORDS = ["".join(DRAW.choice("abdeghilmnorstuvé") for _ in range(DRAW.randint(1, 6))) for _ in range(400)]
@@ -220,3 +221,30 @@ def test_edited_benchmark_items_are_found(spark):
     found = {r["doc_id"]: (r["doc_start"], r["n_words"], r["n_equal"]) for r in rows}
     assert all(r["doc_id"] == r["item_id"] for r in rows) and found.pop(900) == (1, 7, 7)
     assert len(found) >= 0.99 * len(exact) and all(exact[i] == where for i, where in found.items())
+
+
+# --- web pages ----------------------------------------------------------------------------------
+
+
+def test_articles_keep_sections_with_telling_ids():
+    """Pages made up for the test: an article's own headings and sections, and readers' comments in two languages."""
+    parts = [prose(30, i).replace("\n", " ") for i in range(5)]
+    page = (
+        "<body><article><h1>A title</h1><p>{0}</p><h2 id='social-impact'>Impact on people</h2><p>{1}</p>"
+        "<section id='related-work'><h2>Earlier work</h2><p>{2}</p></section><div class='share-buttons'>Share this</div>"
+        "<div id='comments'><p>{3}</p></div></article><div class='komentarji'><p>{4}</p></div></body>"
+    )
+    html = page.format(*parts)
+    blocks = ["A title", parts[0], "Impact on people", parts[1], "Earlier work", parts[2]]
+    want = "\n".join(" ".join(block.split()) for block in blocks)
+    assert pages.text_below(html, pages.best_container(html)[0]) == want
+
+
+@pytest.mark.parametrize("unit", ["<div>x ", "<p x=\"1", "<a href=\"<div>text ", "<b", "<!x "])
+def test_damaged_pages_take_time_in_proportion(unit):
+    def seconds(size):
+        begin = time.perf_counter()
+        pages.best_container(unit * (size // len(unit)))
+        return time.perf_counter() - begin
+
+    assert seconds(400_000) < 8 * seconds(100_000) + 0.5
