@@ -3,6 +3,8 @@ that may be very large, and connected components."""
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,6 +30,21 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def discard(*settled: DataFrame) -> None:
+    """Free the disk of earlier steps, once all that read them is settled itself.
+
+    Removes what ``settle`` wrote for the given tables.  Spark removes the
+    shuffle files of finished steps as soon as the driver forgets the steps,
+    which collecting its garbage brings about.
+    """
+    for df in settled:
+        written = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(written.get())
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    SparkSession.active().sparkContext._jvm.System.gc()
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``groups`` (one row per ``key``), safe for groups of any size.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogflow.llm.common import components, join_groups, joined_clusters, settle
+from smogflow.llm.common import components, discard, join_groups, joined_clusters, settle
 
 # Characters from the start of each word, and of each further stretch of a long
 # word.  Long shingles are rare enough to find candidates by; short ones tell
@@ -56,11 +56,10 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     key, found = F.unhex(F.md5("words")).alias("key"), shingles(F.col("words"), CANDIDATE_SHINGLE).alias("set")
-    hashed = split.select("doc_id", "line", key, found)
-    lines = settle(hashed.filter(F.size("set") > 0).select("doc_id", "line", "key", *_bands("set")))
-    total = lines.count()
+    hashed = split.select("doc_id", "line", key, found).filter(F.size("set") > 0)
     distinct = settle(
-        lines.groupBy("key")
+        hashed.select("doc_id", "line", "key", *_bands("set"))
+        .groupBy("key")
         .agg(
             F.min(F.struct("doc_id", "line")).alias("first"),
             F.count("*").alias("n"),
@@ -68,12 +67,16 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    discard()
     roots = _similar(texts, distinct, similarity)
     rooted = distinct.select("key", "first", "n", "node").join(roots, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("all")).filter("all > 1")
     found = settle(rooted.join(kept, "root").select("key", "n", "keep"))
-    repeated = join_groups(lines.select("doc_id", "line", "key"), found, "key", "n", total)
+    total = distinct.agg(F.sum("n")).first()[0] or 0
+    discard(distinct)
+    # Splitting the texts once more costs less than keeping all lines.
+    repeated = join_groups(split.select("doc_id", "line", key), found, "key", "n", total)
     return repeated.filter(F.struct("doc_id", "line") != F.col("keep")).select(
         "doc_id", "line", F.col("keep.doc_id").alias("keep_id"), F.col("keep.line").alias("keep_line")
     )
@@ -93,7 +96,7 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
     others = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
     leads = F.array_distinct(F.array(F.max_by("node", F.struct("n", "node")), *others)).alias("leads")
     shared = placed.groupBy("band").agg(leads, F.count("*").alias("lines")).filter("lines > 1").drop("lines")
-    crowd = settle(placed.drop("n").join(shared, "band"))
+    crowd = settled = settle(placed.drop("n").join(shared, "band"))
 
     # The shingles of these lines only, each read where the line first occurs.
     wanted = distinct.join(crowd.select("node").distinct(), "node").select("node", "key", "first.*")
@@ -106,6 +109,7 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
         .select("node", F.array_distinct(shingles(F.col("words"))).alias("set"))
     )
     sets = settle(sets.dropDuplicates(["node"]))
+    discard()
 
     def alike(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
@@ -125,8 +129,11 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
     close = (1 + similarity) * differ <= (1 - similarity) * (F.col("size_a") + F.col("size_b")) + 1e-6
     pairs = left.join(right, "band").filter("node_a < node_b AND root_a != root_b").filter(close)
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b")
-    pairs = alike(settle(pairs.distinct()))
-    return joined_clusters(roots, pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    pairs = settle(pairs.distinct())
+    discard(settled, rest)
+    joined = settle(joined_clusters(roots, alike(pairs).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))))
+    discard(sets, pairs, roots)
+    return joined
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

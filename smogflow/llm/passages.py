@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from smogflow.llm.common import join_groups, settle
+from smogflow.llm.common import discard, join_groups, settle
 
 SEED_WORDS = 5
 # The smallest of so many seeds in a row is kept, so equal runs of 20 words always share one.
@@ -155,12 +155,17 @@ def _near_another(seeds_: DataFrame, least: int) -> DataFrame:
 
 
 def _with_first(seeds_: DataFrame) -> DataFrame:
-    """The rows of ``seeds_`` that several documents have, with the smallest id among these as ``other_id``."""
+    """The rows of ``seeds_`` that several documents have, with the smallest id among these as ``other_id``.
+
+    ``seeds_`` must be settled, and is gone afterwards.
+    """
     first = seeds_.groupBy("seed").agg(
         F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")
     )
     first = settle(first.filter("other_id != last").drop("last"))
-    return settle(join_groups(seeds_, first, "seed", "n", seeds_.count()).drop("n"))
+    found = settle(join_groups(seeds_, first, "seed", "n", seeds_.count()).drop("n"))
+    discard(first, seeds_)
+    return found
 
 
 def _in_a_row(shared: DataFrame) -> DataFrame:
@@ -205,15 +210,18 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
                 )
 
     marked = settle(texts.mapInArrow(seeded, "doc_id long, seed long, at int"))
-    shared = _with_first(marked)
-    shared = settle(shared.unionByName(_with_first(settle(_in_a_row(shared)))))
+    alone = _with_first(marked)
+    in_a_row = _with_first(settle(_in_a_row(alone)))
+    shared = alone.unionByName(in_a_row)
     here = shared.filter("doc_id != other_id")  # seeds that an earlier document has too
     there = shared.filter("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other_at"))
     size = here.groupBy("seed").agg(F.count("*").alias("n"))
     places = settle(there.join(size, "seed"))
+    discard()
     matches = join_groups(_near_another(here, least), places, "seed", "n", here.count())
     matches = matches.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("at", "other_at")).alias("both"))
     pairs = settle(matches.select("doc_id", "other_id", "both.at", "both.other_at"))
+    discard(alone, in_a_row, places)
 
     # The words of the documents in pairs only; a document that many others repeat is met by broadcast.
     involved = pairs.select("doc_id").unionByName(pairs.select(F.col("other_id").alias("doc_id"))).distinct()

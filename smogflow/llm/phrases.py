@@ -7,7 +7,7 @@ with their weights summed, which gives exact counts; automata of the frequent
 phrases, forwards and backwards, then tell the counts of a phrase's parts.
 
 Rare phrases cannot matter, nor can phrases with a rare part.  A first pass
-therefore counts hashed word pairs in a table of fixed size; pairs in a cell
+therefore counts hashed phrases in a table of fixed size; phrases in a cell
 with too low a count are left out.  A cell never counts too little, so this
 loses nothing; it only saves work.
 """
@@ -31,7 +31,7 @@ from smogflow.llm.common import settle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_WORDS = 1 << 21
-CELL_BITS, BLOCK_BITS = 27, 20  # cells of the pair table, and those that are summed together
+CELL_BITS, BLOCK_BITS = 27, 20  # cells of the table of phrases, and those that are summed together
 SPREAD = 16  # parts that the phrases of one first word are divided into
 
 # Pieces end at these characters; 0xFF is in no UTF-8 text and marks such an end.
@@ -177,7 +177,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each cell of the pair table: whether its words and pairs come ``least`` times or more.
+    """One bit for each cell of the table: whether its phrases come ``least`` times or more.
 
     The table has a fixed size, 16 MB, for a corpus of any size.
     """
@@ -185,8 +185,11 @@ def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, numbers in _shards(batches):
             hashes = np.array(words.hashes, np.uint64)[numbers]
-            pairs = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-            found = np.concatenate([_cells(hashes[numbers > 0]), _cells(_mixed(hashes[pairs], hashes[pairs + 1]))])
+            at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+            pairs = _mixed(hashes[at], hashes[at + 1])
+            follows = np.flatnonzero(at[1:] == at[:-1] + 1)
+            triples = _mixed(pairs[follows], hashes[at[follows] + 2])
+            found = np.concatenate([_cells(hashes[numbers > 0]), _cells(pairs), _cells(triples)])
             cells, times = np.unique(found, return_counts=True)
             ends = np.searchsorted(cells >> BLOCK_BITS, np.arange(1 + (1 << CELL_BITS - BLOCK_BITS)))
             cells = (cells & (1 << BLOCK_BITS) - 1).astype(np.uint32)
@@ -238,10 +241,13 @@ def _counted(words: Words, numbers: np.ndarray, bits: np.ndarray) -> tuple[list[
 
     single, single_times = np.unique(ranks[ranks > 0], return_counts=True)
     at = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
-    at = at[_passes(bits, _mixed(sorted_hashes[ranks[at]], sorted_hashes[ranks[at + 1]]))]
+    hashed = _mixed(sorted_hashes[ranks[at]], sorted_hashes[ranks[at + 1]])
+    known = _passes(bits, hashed)
+    at, hashed = at[known], hashed[known]
     pairs, which, pair_times = np.unique(ranks[at] << 32 | ranks[at + 1], return_inverse=True, return_counts=True)
     # Two pairs in a row make a phrase of three words.
     follows = np.flatnonzero(at[1:] == at[:-1] + 1)
+    follows = follows[_passes(bits, _mixed(hashed[follows], sorted_hashes[ranks[at[follows] + 2]]))]
     triples, triple_times = np.unique(which[follows] << 32 | ranks[at[follows] + 2], return_counts=True)
 
     none, low = np.zeros, (1 << 32) - 1
