@@ -43,6 +43,12 @@ def _sketches(hashes: str) -> list[Column]:
     return [word(i).alias(f"sketch{i}") for i in range(4)]
 
 
+def _may_match(similarity: float) -> Column:
+    """Whether ``size`` and sketches of two sets (suffixes ``_a``, ``_b``) allow that similarity."""
+    differ = sum(F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(4))
+    return (1 + similarity) * differ <= (1 - similarity) * (F.col("size_a") + F.col("size_b")) + 1e-6
+
+
 def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """All repeated lines of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``line``, ``keep_id``, ``keep_line``.
 
@@ -97,6 +103,7 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
     leads = F.array_distinct(F.array(F.max_by("node", F.struct("n", "node")), *others)).alias("leads")
     shared = placed.groupBy("band").agg(leads, F.count("*").alias("lines")).filter("lines > 1").drop("lines")
     crowd = settled = settle(placed.drop("n").join(shared, "band"))
+    discard()
 
     # The shingles of these lines only, each read where the line first occurs.
     wanted = distinct.join(crowd.select("node").distinct(), "node").select("node", "key", "first.*")
@@ -108,8 +115,11 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
         .filter(F.unhex(F.md5("words")) == F.col("key"))
         .select("node", F.array_distinct(shingles(F.col("words"))).alias("set"))
     )
-    sets = settle(sets.dropDuplicates(["node"]))
+    sets = sets.dropDuplicates(["node"]).select("*", F.size("set").alias("size"), *_sketches("set"))
+    sets = settle(sets)
     discard()
+    sketches = sets.drop("set")
+    sketches_a, sketches_b = (sketches.toDF(*[f"{c}_{s}" for c in sketches.columns]) for s in "ab")
 
     def alike(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
@@ -118,16 +128,16 @@ def _similar(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
         return both.filter(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns)
 
     led = crowd.select(F.col("node").alias("a"), F.explode("leads").alias("b")).filter("a != b").distinct()
+    # Sets are long, so they only travel for the pairs that sketches leave.
+    led = led.join(sketches_a, F.col("a") == F.col("node_a")).join(sketches_b, F.col("b") == F.col("node_b"))
+    led = led.filter(_may_match(similarity)).select("a", "b")
     roots = settle(components(alike(led)))
     crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     divided = crowd.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     rest = crowd.join(divided.filter("low != high").select("band"), "band")
-    sketches = sets.select("node", F.size("set").alias("size"), *_sketches("set"))
     rest = settle(rest.join(sketches, "node").select("band", "node", "root", *sketches.columns[1:]))
     left, right = (rest.select("band", *[F.col(c).alias(f"{c}_{s}") for c in rest.columns[1:]]) for s in "ab")
-    differ = sum(F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(4))
-    close = (1 + similarity) * differ <= (1 - similarity) * (F.col("size_a") + F.col("size_b")) + 1e-6
-    pairs = left.join(right, "band").filter("node_a < node_b AND root_a != root_b").filter(close)
+    pairs = left.join(right, "band").filter("node_a < node_b AND root_a != root_b").filter(_may_match(similarity))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b")
     pairs = settle(pairs.distinct())
     discard(settled, rest)
