@@ -228,6 +228,7 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     read = settle(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]))
     others = pairs.groupBy("other_id").agg(F.count("*").alias("n"))
     others = settle(others.join(read.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other")), "other_id"))
+    discard()
     both = join_groups(pairs, others, "other_id", "n", pairs.count()).join(read, "doc_id")
 
     schema = "doc_id long, start int, length int, other_id long, other_start int, other_length int, n_equal int"
