@@ -153,3 +153,95 @@ GROUP BY ALL
 def sensor_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's level beside that of the other stations at its place, to find drifting sensors."""
     return sensors.sensor_agreement(clean_measurements_job(spark, folder))
+
+
+SENSOR_SPIKES_SQL = f"""
+SELECT stationId, event_time, pollutant, place, value, level, readings
+FROM (
+  SELECT *, median(value) OVER around AS level, count(*) OVER around AS readings
+  FROM ({CLEAN_MEASUREMENTS_SQL})
+  WINDOW around AS (
+    PARTITION BY stationId, pollutant ORDER BY event_time
+    RANGE BETWEEN INTERVAL 12 HOURS PRECEDING AND INTERVAL 12 HOURS FOLLOWING
+  )
+)
+WHERE value > 10 * level
+"""
+
+
+def sensor_spikes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than ten times their station's level at the time, set aside
+    from the clean table, which is written without them."""
+    levelled = sensors.with_level(clean_measurements_job(spark, folder))
+    checked = levelled.withColumn("reason", F.when(F.col("value") > 10 * F.col("level"), "spike"))
+    _, spikes_path = validate_readings(checked, f"{run_folder(spark, 'sensor_spikes')}/measurements")
+    spikes = _read_or_empty(spark, spikes_path, checked.schema)
+    return spikes.select("stationId", "event_time", "pollutant", "place", "value", "level", "readings")
+
+
+EIGHT_HOUR_MEANS_SQL = f"""
+WITH levels AS (
+  SELECT stationId, place, pollutant, date_trunc('hour', event_time) AS hour, avg(value) AS level
+  FROM ({CLEAN_MEASUREMENTS_SQL})
+  WHERE pollutant IN ('o3', 'co')
+  GROUP BY ALL
+),
+means AS (
+  SELECT stationId, place, pollutant, hour + to_hours(later) AS last, avg(level) AS mean
+  FROM levels, (SELECT unnest(range(8)) AS later)
+  GROUP BY ALL
+  HAVING count(*) >= 6
+)
+SELECT stationId, place, pollutant, CAST(last AS DATE) AS day, max(mean) AS highest, count(*) AS periods
+FROM means
+GROUP BY ALL
+"""
+
+
+def eight_hour_means_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's highest eight-hour mean of ozone and carbon monoxide per day, as air-quality limits ask for."""
+    return sensors.highest_means(clean_measurements_job(spark, folder).where("pollutant IN ('o3', 'co')"))
+
+
+REGISTER_CHECK_SQL = """
+WITH records AS (
+  SELECT DISTINCT 'pm' AS topic, seq, stationId, event_time, stationLocation FROM pm_readings
+  UNION ALL SELECT DISTINCT 'gas', seq, stationId, event_time, stationLocation FROM gas_readings
+),
+placed AS (
+  SELECT r.stationId, event_time, nfc_normalize(lower(trim(stationLocation))) AS name, s.place
+  FROM records r LEFT JOIN stations s
+    ON r.stationId = s.stationId AND valid_from <= event_time AND (valid_until IS NULL OR event_time < valid_until)
+  WHERE r.stationId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, seq ORDER BY valid_from DESC, entry_id DESC) = 1
+),
+marked AS (
+  SELECT *, place IS DISTINCT FROM lag(place) OVER along OR row_number() OVER along = 1 AS begins
+  FROM placed
+  WINDOW along AS (PARTITION BY stationId ORDER BY event_time)
+),
+runs AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY stationId ORDER BY event_time) AS period FROM marked
+),
+names AS (
+  SELECT stationId, period, place, name, min(event_time) AS first, max(event_time) AS last, count(*) AS n,
+         name IS NOT NULL AND name IS DISTINCT FROM nfc_normalize(lower(trim(place))) AS differs
+  FROM runs
+  GROUP BY ALL
+)
+SELECT stationId, min(first) AS first_record, max(last) AS last_record, place, sum(n)::BIGINT AS records,
+       first(name ORDER BY n DESC, encode(name)) FILTER (name IS NOT NULL) AS reported,
+       coalesce(sum(n) FILTER (differs), 0)::BIGINT AS differing
+FROM names
+GROUP BY stationId, period, place
+"""
+
+
+def register_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The station register beside what the stations report, to find entries that are missing, wrong or never closed."""
+    columns = ["seq", "stationId", "event_time", "stationLocation"]
+    records = [
+        cleaning.drop_redelivered(read_table(spark, folder, table).select(*columns))
+        for table in ("pm_readings", "gas_readings")
+    ]
+    return sensors.register_check(records[0].unionByName(records[1]), read_table(spark, folder, "stations"))

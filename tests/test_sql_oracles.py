@@ -32,6 +32,9 @@ CASES = [
     (quality.hourly_air_job, quality.HOURLY_AIR_SQL),
     (quality.clean_measurements_job, quality.CLEAN_MEASUREMENTS_SQL),
     (quality.sensor_agreement_job, quality.SENSOR_AGREEMENT_SQL),
+    (quality.sensor_spikes_job, quality.SENSOR_SPIKES_SQL),
+    (quality.eight_hour_means_job, quality.EIGHT_HOUR_MEANS_SQL),
+    (quality.register_check_job, quality.REGISTER_CHECK_SQL),
     (readings.audit_published_tables_job, readings.AUDIT_PUBLISHED_TABLES_SQL),
     (readings.latest_pm10_per_station, readings.LATEST_PM10_PER_STATION_SQL),
     (readings.station_location_changes, readings.STATION_LOCATION_CHANGES_SQL),
