@@ -62,7 +62,8 @@ def line_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     key, found = F.unhex(F.md5("words")).alias("key"), shingles(F.col("words"), CANDIDATE_SHINGLE).alias("set")
-    hashed = split.select("doc_id", "line", key, found).filter(F.size("set") > 0)
+    # A filter on the shingles themselves would compute them twice.
+    hashed = split.filter(F.col("words").rlike(r"\S")).select("doc_id", "line", key, found)
     distinct = settle(
         hashed.select("doc_id", "line", "key", *_bands("set"))
         .groupBy("key")
