@@ -172,6 +172,13 @@ def test_shared_passages_with_changes(spark, odd, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_shared_passages_leave_no_texts_to_move(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    found = passages.shared_passages(spark.createDataFrame([(i, text) for i in range(6)], "doc_id long, text string"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.other_id, r.n_equal) for r in found.collect()) == [(i, 0, 60) for i in range(1, 6)]
+
+
 def test_chance_repeats_do_not_hide_a_shared_passage(spark):
     words = prose(60, 21).split()
     texts = {110: f"{prose(40, 22)} {' '.join(words)}", 120: f"{' '.join(words)} {prose(40, 23)}"}
