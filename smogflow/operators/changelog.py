@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogflow.operators.spread import spread
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
 # Width of one chunk in units of the order column.  Arrival sequence numbers
@@ -84,7 +85,7 @@ def running_aggregates(
         # One shuffle by (key, chunk); counting copies and the windows below
         # all reuse that partitioning.
         rows = (
-            chunked.repartition(F.col(key), F.col(chunk))
+            spread(chunked, key, chunk)
             .groupBy(*chunked.columns)
             .agg(F.count(F.lit(1)).alias(copies))
         )
