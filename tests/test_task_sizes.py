@@ -24,6 +24,7 @@ def dealt_by_size(df) -> bool:
     [
         readings.alert_episodes,
         readings.avg_pm10_changelog,
+        readings.max_pm10_changelog,
     ],
 )
 def test_running_values_come_from_parts_of_bounded_size(spark, folder, query):
