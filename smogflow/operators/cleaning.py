@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogflow.functions.checks import is_coordinate, is_day
+from smogflow.operators.spread import spread
 
 # Quarantine reasons, in the order they are tested.
 MISSING_FIELD = "missing_field"
@@ -71,8 +72,9 @@ def clean_measurements(readings: DataFrame, pollutants: list[str], stations: Dat
     each record stays for itself.
     """
     first = [F.min_by(c, F.when(F.col(c) > 0, F.col("seq"))).alias(c) for c in pollutants]
-    unnamed = F.when(F.col("stationId").isNull(), F.col("seq")).alias("__unnamed")
-    firsts = readings.groupBy("stationId", "event_time", unnamed).agg(*first)
+    unnamed = F.when(F.col("stationId").isNull(), F.col("seq"))
+    series = ["stationId", "event_time", "__unnamed"]
+    firsts = spread(readings.withColumn("__unnamed", unnamed), *series).groupBy(*series).agg(*first)
     entries = stations.select(
         F.col("stationId").alias("registered"),
         "valid_from",

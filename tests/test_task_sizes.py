@@ -5,7 +5,7 @@ import os
 import pytest
 
 from smogflow.operators import spread
-from smogflow.plans import readings
+from smogflow.plans import quality, readings
 from tests.conftest import data_dir
 
 
@@ -29,3 +29,14 @@ def dealt_by_size(df) -> bool:
 )
 def test_running_values_come_from_parts_of_bounded_size(spark, folder, query):
     assert dealt_by_size(query(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.clean_measurements_job,
+    ],
+)
+def test_clean_measurements_come_from_parts_of_bounded_size(spark, folder, job):
+    # One part for every 100 readings, where a shuffle has 4 parts by itself.
+    assert len(job(spark, folder).inputFiles()) > 20
