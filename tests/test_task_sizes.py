@@ -37,6 +37,7 @@ def test_running_values_come_from_parts_of_bounded_size(spark, folder, query):
         quality.clean_measurements_job,
         quality.eight_hour_means_job,
         quality.hourly_air_job,
+        quality.sensor_agreement_job,
     ],
 )
 def test_clean_measurements_come_from_parts_of_bounded_size(spark, folder, job):
