@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogflow.functions.names import normalized_place
+from smogflow.operators.spread import spread
 
 
 def sensor_agreement(measurements: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def with_level(measurements: DataFrame, hours: int = 12) -> DataFrame:
     """
     reach = hours * 3_600_000
     around = Window.partitionBy("stationId", "pollutant").orderBy(F.unix_millis("event_time")).rangeBetween(-reach, reach)
-    return measurements.select(
+    return spread(measurements, "stationId", "pollutant").select(
         "*", F.percentile("value", 0.5).over(around).alias("level"), F.count("value").over(around).alias("readings")
     )
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from smogflow.operators import spread
+from smogflow.operators import sensors, spread
 from smogflow.plans import quality, readings
 from tests.conftest import data_dir
 
@@ -43,3 +43,7 @@ def test_running_values_come_from_parts_of_bounded_size(spark, folder, query):
 def test_clean_measurements_come_from_parts_of_bounded_size(spark, folder, job):
     # One part for every 100 readings, where a shuffle has 4 parts by itself.
     assert len(job(spark, folder).inputFiles()) > 20
+
+
+def test_levels_come_from_parts_of_bounded_size(spark, folder):
+    assert dealt_by_size(sensors.with_level(quality.clean_measurements_job(spark, folder)))
