@@ -258,6 +258,22 @@ def test_gradients_match_finite_differences(spark):
         assert grad[name][at] == pytest.approx((up - down) / 2e-5, abs=1e-5)
 
 
+def test_training_reads_every_word_of_long_texts(spark):
+    text = " ".join(random.Random(1).choices(WORDS[:30], k=5000))
+    table = spark.createDataFrame([(i, f"{text} last{i}") for i in range(4)], "doc_id long, text string")
+    vocabulary, read = lm.Vocabulary(lm.count_words(table)), spark.sparkContext.accumulator(0)
+
+    class Counting(lm._Learner):
+        def read(self, texts, vocabulary):
+            read.add(sum(len(t) - 1 for t in texts))
+            return 1
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lm, "_Learner", Counting)
+        lm.train(table, vocabulary)
+    assert read.value == vocabulary.tokens == 4 * 5002
+
+
 def test_text_scores(spark, odd, none):
     rows = [(i, " ".join(f"{a} {a}x" for a in random.Random(i).choices(WORDS[:40], k=60))) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
