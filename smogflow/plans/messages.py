@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from smogflow import schemas
 from smogflow.functions import avro
 from smogflow.operators import ingest
+from smogflow.session import unsorted_writes
 from smogflow.sources.tables import read_table, read_table_stream
 from smogflow.sources.topics import read_topic_export
 from smogflow.streaming.job import Job
@@ -133,7 +134,8 @@ def publish_measurements_job(spark: SparkSession, folder: str, job: Job | None =
     for topic, table in tables.items():
         framed = framed_messages(read_table_stream(spark, folder, table), topic)
         writers[topic] = append_to_folder(framed, job.path(f"messages/{topic}"), partition_by="outcome")
-    job.run(writers)
+    with unsorted_writes(spark, folders=2):
+        job.run(writers)
     published = [spark.read.parquet(job.path(f"messages/{topic}")).where("outcome = 'message'") for topic in tables]
     columns = ["seq", "topic", "key", "value", "timestamp"]
     return published[0].select(*columns).unionByName(published[1].select(*columns))

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from smogflow.operators import sensors, spread
-from smogflow.plans import quality, readings
+from smogflow.plans import messages, quality, readings
+from smogflow.streaming.job import Job
 from tests.conftest import data_dir
 
 
@@ -47,3 +48,16 @@ def test_clean_measurements_come_from_parts_of_bounded_size(spark, folder, job):
 
 def test_levels_come_from_parts_of_bounded_size(spark, folder):
     assert dealt_by_size(sensors.with_level(quality.clean_measurements_job(spark, folder)))
+
+
+def test_messages_are_written_without_a_sort(spark, folder, monkeypatch):
+    setting, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], Job.run
+
+    def watched(job, writers):
+        seen.append(spark.conf.get(setting))
+        run(job, writers)
+
+    monkeypatch.setattr(Job, "run", watched)
+    before = spark.conf.get(setting)
+    assert messages.publish_measurements_job(spark, folder).count() > 0
+    assert seen == ["2"] and spark.conf.get(setting) == before
