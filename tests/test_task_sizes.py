@@ -1,19 +1,24 @@
 """Tasks that sort or group a history stay small however long it is."""
 
-import os
-
 import pytest
 
 from smogflow.operators import sensors, spread
 from smogflow.plans import messages, quality, readings
 from smogflow.streaming.job import Job
-from tests.conftest import data_dir
+from tests.fixtures import at, gas_df, pm_df
 
 
 @pytest.fixture
-def folder(monkeypatch):
+def folder(spark, scratch, monkeypatch):
+    """Readings of three stations, one a minute, made up for the tests."""
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
-    return os.path.join(data_dir(), "sf0.001")
+    minutes = [(i, i * 60_000, f"E{i % 3}", "Ptuj") for i in range(2000)]
+    pm_df(spark, [(*row, 5 + row[0] % 20) for row in minutes]).write.parquet(f"{scratch}/pm_readings.parquet")
+    gas_df(spark, [(*row, 1, 2, 3) for row in minutes]).write.parquet(f"{scratch}/gas_readings.parquet")
+    stations = [(i, f"E{i}", "Ptuj", 46.4, 15.9, at(0), None) for i in range(3)]
+    columns = "entry_id long, stationId string, place string, latitude double, longitude double, valid_from timestamp, valid_until timestamp"
+    spark.createDataFrame(stations, columns).write.parquet(f"{scratch}/stations.parquet")
+    return scratch
 
 
 def dealt_by_size(df) -> bool:
