@@ -7,6 +7,8 @@ and returns what the job published, read back as a batch DataFrame.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from smogflow.sources.tables import read_table, read_table_stream
 from smogflow.sources.topics import key_text, read_topic_export
 from smogflow.streaming import jobs
 from smogflow.streaming.job import Job
+from smogflow.streaming.pairs import StreamPairs
 from smogflow.streaming.runner import RowBudget, run_available, run_until, start_preview
 from smogflow.streaming.sinks import ChangelogFolder, append_to_folder
 
@@ -175,17 +178,23 @@ def join_late_arrivals(
     24 hours of allowed lateness and checkpointed join state.
 
     Histories whose files were written in arrival order can be admitted in
-    micro-batches of about ``max_bytes_per_trigger``.  The
-    watermark then moves from batch to batch, and the state holds little more
-    than the allowed lateness, however long the history is.
+    micro-batches of about ``max_bytes_per_trigger``.  Each is joined with the
+    rows kept from earlier ones, which reach back little more than the allowed
+    lateness, however long the history is.
     """
     job = job or Job.once(spark, "join_late_arrivals")
-    pairs = joins.gas_with_pm(
-        read_table_stream(spark, folder, "gas_readings", max_bytes_per_trigger=max_bytes_per_trigger),
-        read_table_stream(spark, folder, "pm_readings", max_bytes_per_trigger=max_bytes_per_trigger),
-        key="key",
+    gas, pm = (
+        read_table_stream(spark, folder, table, max_bytes_per_trigger=max_bytes_per_trigger)
+        for table in ("gas_readings", "pm_readings")
+    )
+    joined = StreamPairs(
+        gas,
+        pm.select("seq", "key", "event_time"),
+        job.path("joined"),
+        partial(joins.gas_with_pm, key="key", distance=schemas.SHORT_JOIN_WINDOW),
+        time="event_time",
         distance=schemas.SHORT_JOIN_WINDOW,
         lateness=schemas.ALLOWED_LATENESS,
     )
-    job.run({"joined": append_to_folder(pairs, job.path("joined"))})
-    return spark.read.parquet(job.path("joined"))
+    job.run({"joined": joined.writer()})
+    return joined.table()

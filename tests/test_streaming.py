@@ -2,6 +2,7 @@
 checkpoint, late rows and the materialized table."""
 
 import io
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from smogflow.plans.streams import join_late_arrivals
 from smogflow.sources.tables import read_parts_stream
 from smogflow.streaming import jobs
 from smogflow.streaming.job import Job
+from smogflow.streaming.pairs import StreamPairs
 from smogflow.streaming.runner import run_available
 from smogflow.streaming.sinks import ChangelogFolder
 from tests.fixtures import GAS, gas_df, pm_df, write_one_file_per_row
@@ -175,7 +177,7 @@ def test_replay_over_many_batches_ends_at_the_batch_result(spark, scratch):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
-def test_join_state_stays_small_over_many_files(spark, scratch):
+def test_join_state_stays_small_over_many_files(spark, scratch, monkeypatch):
     """Two weeks of made-up readings, one file a day: all pairs are found, and the state holds about two days."""
     day = 24 * 3600_000
     gas = [(i, i * day // 4, "E1", "Ptuj", 1, 1, 1) for i in range(56)]
@@ -184,8 +186,39 @@ def test_join_state_stays_small_over_many_files(spark, scratch):
         gas_df(spark, gas[start : start + 4]).coalesce(1).write.mode("append").parquet(f"{scratch}/gas_readings.parquet")
         pm_df(spark, pm[start : start + 4]).coalesce(1).write.mode("append").parquet(f"{scratch}/pm_readings.parquet")
     job = Job.named(spark, "two-weeks")
+    kept, take_in = [], StreamPairs.take_in
+
+    def watched(pairs, batch, batch_id):
+        take_in(pairs, batch, batch_id)
+        kept.append(pairs.waiting.read().count())
+
+    monkeypatch.setattr(StreamPairs, "take_in", watched)
     found = join_late_arrivals(spark, scratch, job, max_bytes_per_trigger=1)
     assert sorted((r.seq, r.pm_seq) for r in found.collect()) == [(i, 100 + i) for i in range(56)]
     (query,) = job.queries.values()
     held = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
     assert len(held) >= 14 and max(held) <= 40 and held[-1] <= max(held[:6])
+    assert len(kept) >= 14 and 0 < max(kept) <= 40 and kept[-1] <= max(kept[:6])
+
+
+def test_a_repeated_batch_adds_no_pairs(spark, scratch):
+    """Made-up readings in two batches, the second taken in again after a stop between its two steps."""
+    later = 20 * 3600_000
+    gas = gas_df(spark, [(1, 0, "E1", "Ptuj", 1, 1, 1), (2, later, "E1", "Ptuj", 1, 1, 1)])
+    pm = pm_df(spark, [(3, 60_000, "E1", "Ptuj", 5), (4, later, "E1", "Ptuj", 5), (5, later, "E2", "Ptuj", 5)])
+    join = partial(joins.gas_with_pm, key="key", distance="5 minutes")
+
+    def batch(gas_rows, pm_rows):
+        left, right = gas_rows.select(F.struct("*").alias("left")), pm_rows.select(F.struct("*").alias("right"))
+        return left.unionByName(right, allowMissingColumns=True)
+
+    pairs = StreamPairs(gas, pm, f"{scratch}/joined", join, "event_time", "5 minutes")
+    pairs.take_in(batch(gas.where("seq = 1"), pm.where("seq > 3")), 0)
+    assert pairs.table().count() == 0 and pairs.waiting.read().count() == 3
+    second = batch(gas.where("seq = 2"), pm.where("seq = 3"))
+    write, pairs.waiting.write = pairs.waiting.write, lambda *_, **__: None
+    pairs.take_in(second, 1)
+    pairs.waiting.write = write
+    for _ in range(2):
+        pairs.take_in(second, 1)
+        assert sorted((r.seq, r.pm_seq) for r in pairs.table().collect()) == [(1, 3), (2, 4)]
