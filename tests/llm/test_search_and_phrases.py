@@ -248,3 +248,16 @@ def test_damaged_pages_take_time_in_proportion(unit):
         return time.perf_counter() - begin
 
     assert seconds(400_000) < 8 * seconds(100_000) + 0.5
+
+
+def test_phrases_of_very_frequent_words_are_counted_in_parts(spark, monkeypatch):
+    """Made-up counts: the parts of a phrase have the same counts however its first word's phrases are dealt out."""
+    phrases_ = {"a": 90, "b": 30, **{f"a w{i}": 4 for i in range(20)}, **{f"a w{i} b": 3 for i in range(20)}, "b a": 7}
+    phrases_ |= {f"w{i}": 5 for i in range(20)} | {f"w{i} b": 4 for i in range(20)}
+    frequent = spark.createDataFrame([("sl", p, n) for p, n in phrases_.items()], "lang string, phrase string, f long")
+    found = []
+    for often in (1, 50, 1000):
+        monkeypatch.setattr(phrases, "OFTEN", often)
+        found.append(sorted(tuple(r) for r in phrases.part_counts(frequent, False).distinct().collect()))
+    assert found[0] == found[1] == found[2]
+    assert ("sl", "a w7 b", 3, 90, 4, 0) in found[0] and ("sl", "b a", 7, 30, 0, 0) in found[0]
