@@ -85,7 +85,7 @@ def highest_means(measurements: DataFrame, hours: int = 8, least: int = 6) -> Da
     """
     series = ["stationId", "place", "pollutant"]
     hour = F.date_trunc("hour", "event_time").alias("hour")
-    levels = measurements.groupBy(*series, hour).agg(F.avg("value").alias("level"))
+    levels = spread(measurements, *series).groupBy(*series, hour).agg(F.avg("value").alias("level"))
     # An hour counts for the periods that end with it or with one of the next hours.
     last = F.sequence("hour", F.col("hour") + F.expr(f"INTERVAL {hours - 1} HOURS"), F.expr("INTERVAL 1 HOUR"))
     periods = levels.select(*series, "level", F.explode(last).alias("last")).groupBy(*series, "last")

@@ -55,6 +55,11 @@ def test_levels_come_from_parts_of_bounded_size(spark, folder):
     assert dealt_by_size(sensors.with_level(quality.clean_measurements_job(spark, folder)))
 
 
+@pytest.mark.parametrize("job", [quality.eight_hour_means_job])
+def test_hourly_levels_come_from_parts_of_bounded_size(spark, folder, job):
+    assert dealt_by_size(job(spark, folder))
+
+
 def test_messages_are_written_without_a_sort(spark, folder, monkeypatch):
     setting, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], Job.run
 
