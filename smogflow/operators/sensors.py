@@ -21,7 +21,9 @@ def sensor_agreement(measurements: DataFrame) -> DataFrame:
     in which every hour weighs the same.
     """
     hour = F.date_trunc("hour", "event_time").alias("hour")
-    levels = measurements.groupBy("stationId", "place", "pollutant", hour).agg(F.avg("value").alias("level"))
+    # Dealt out by what the window needs, so the rows are moved once.
+    values = spread(measurements.select("stationId", "place", "pollutant", "value", hour), "place", "pollutant", "hour")
+    levels = values.groupBy("stationId", "place", "pollutant", "hour").agg(F.avg("value").alias("level"))
     together = Window.partitionBy("place", "pollutant", "hour")
     totals = {"stations": F.count("level"), "total": F.sum("level"), "low": F.min("level"), "high": F.max("level")}
     shared = levels.select("*", *[total.over(together).alias(name) for name, total in totals.items()]).where("stations > 1")

@@ -55,7 +55,7 @@ def test_levels_come_from_parts_of_bounded_size(spark, folder):
     assert dealt_by_size(sensors.with_level(quality.clean_measurements_job(spark, folder)))
 
 
-@pytest.mark.parametrize("job", [quality.eight_hour_means_job])
+@pytest.mark.parametrize("job", [quality.eight_hour_means_job, quality.sensor_agreement_job])
 def test_hourly_levels_come_from_parts_of_bounded_size(spark, folder, job):
     assert dealt_by_size(job(spark, folder))
 
