@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogflow.functions.checks import sensor_day
 from smogflow.operators.rekey import value_as_text
+from smogflow.operators.spread import spread
 from smogflow.schemas import PM10_ALERT_THRESHOLD
 
 
@@ -113,19 +114,45 @@ def daily_pm10_summary(pm: DataFrame, threshold: int = PM10_ALERT_THRESHOLD) ->
 
 def hourly_air(measurements: DataFrame, stations: DataFrame, pollutants: list[str]) -> DataFrame:
     """Per place and UTC hour of ``measurements``: the mean of each pollutant, how many
-    stations reported, and how many were registered there at any time of the hour."""
-    start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    stations reported, and how many were registered there at any time of the hour.
+
+    The registered stations are a running total of those that come and go, so
+    hours are never paired with stations; a place has one row per hour in it.
+    """
+    # Dealt out by what the means need, so the rows are moved once.
+    hour = _hour(F.col("event_time")).alias("hour")
+    values = spread(measurements.select("stationId", "place", "pollutant", "value", hour), "place", "hour")
     means = [F.avg(F.when(F.col("pollutant") == p, F.col("value"))).alias(p) for p in pollutants]
-    hours = measurements.groupBy("place", start.alias("hour")).agg(
-        *means, F.count_distinct("stationId").alias("reporting")
-    )
-    entries = stations.select(F.col("place").alias("at"), "stationId", "valid_from", "valid_until")
-    holds = (
-        (F.col("place") == F.col("at"))
-        & (F.col("valid_from") < F.col("hour") + F.expr("INTERVAL 1 HOUR"))
-        & (F.col("valid_until").isNull() | (F.col("valid_until") > F.col("hour")))
-    )
-    registered = hours.select("place", "hour").join(entries, holds).groupBy("place", "hour")
-    return hours.join(registered.agg(F.count_distinct("stationId").alias("registered")), ["place", "hour"]).select(
-        "place", "hour", *pollutants, "reporting", "registered"
+    hours = values.groupBy("place", "hour").agg(*means, F.count_distinct("stationId").alias("reporting"))
+    until_now = Window.partitionBy("place").orderBy("hour")
+    both = hours.unionByName(_register_changes(stations), allowMissingColumns=True)
+    return both.withColumn("registered", F.sum("change").over(until_now)).where(
+        "reporting IS NOT NULL AND registered > 0"
+    ).select("place", "hour", *pollutants, "reporting", "registered")
+
+
+def _hour(time: Column) -> Column:
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
+def _register_changes(stations: DataFrame) -> DataFrame:
+    """(place, hour, change): by how many the stations registered at a place rise or fall with that hour.
+
+    A station counts from the hour in which an entry begins to the one in which
+    it ends, and once where several of its entries overlap.
+    """
+    after = _hour(F.col("valid_until") - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 HOUR")
+    entries = stations.where("place IS NOT NULL AND stationId IS NOT NULL AND valid_from IS NOT NULL").select(
+        "place",
+        "stationId",
+        _hour(F.col("valid_from")).alias("first"),
+        F.when(F.col("valid_until").isNull(), F.lit("9999-12-31").cast("timestamp")).otherwise(after).alias("after"),
     )
+    earlier = Window.partitionBy("place", "stationId").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # Of each entry, the hours that no earlier one of the station covers.
+    added = entries.select("place", F.greatest("first", F.max("after").over(earlier)).alias("first"), "after")
+    comes = F.struct(F.col("first").alias("hour"), F.lit(1).alias("change"))
+    goes = F.struct(F.col("after").alias("hour"), F.lit(-1).alias("change"))
+    changes = added.where("first < after").select("place", F.inline(F.array(comes, goes)))
+    return changes.groupBy("place", "hour").agg(F.sum("change").alias("change"))

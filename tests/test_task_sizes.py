@@ -55,11 +55,17 @@ def test_levels_come_from_parts_of_bounded_size(spark, folder):
     assert dealt_by_size(sensors.with_level(quality.clean_measurements_job(spark, folder)))
 
 
-@pytest.mark.parametrize("job", [quality.eight_hour_means_job, quality.sensor_agreement_job])
+@pytest.mark.parametrize("job", [quality.eight_hour_means_job, quality.hourly_air_job, quality.sensor_agreement_job])
 def test_hourly_levels_come_from_parts_of_bounded_size(spark, folder, job):
     assert dealt_by_size(job(spark, folder))
 
 
+def test_registered_stations_are_counted_without_pairing_them_with_hours(spark, folder):
+    air = quality.hourly_air_job(spark, folder)
+    assert {r["registered"] for r in air.collect()} == {3}
+    assert "Join" not in air._jdf.queryExecution().executedPlan().toString()
+
+
 def test_messages_are_written_without_a_sort(spark, folder, monkeypatch):
     setting, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], Job.run
 
