@@ -274,6 +274,21 @@ def test_training_reads_every_word_of_long_texts(spark):
     assert read.value == vocabulary.tokens == 4 * 5002
 
 
+def test_training_leaves_out_texts_that_have_ended(spark):
+    counts = spark.createDataFrame([(w.encode(), 5) for w in WORDS[:50]] + [(b"", 3)], "word binary, n long")
+    vocabulary, seen, found = lm.Vocabulary(counts), [], lm.gradients
+
+    def counting(w, inputs, classes, slots, valid, state):
+        seen.append((valid.size, valid.sum()))
+        return found(w, inputs, classes, slots, valid, state)
+
+    texts = [np.ones(n + 1, int) for n in (lm.STEPS * 20, *[lm.STEPS] * 7)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lm, "gradients", counting)
+        assert lm._Learner(lm.first_weights(vocabulary), 0.01).read(texts, vocabulary) == lm.STEPS * 27
+    assert np.sum(seen, 0).tolist() == [lm.STEPS * 27] * 2
+
+
 def test_text_scores(spark, odd, none):
     rows = [(i, " ".join(f"{a} {a}x" for a in random.Random(i).choices(WORDS[:40], k=60))) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
