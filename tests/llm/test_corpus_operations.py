@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -289,6 +290,17 @@ def test_training_leaves_out_texts_that_have_ended(spark):
     assert np.sum(seen, 0).tolist() == [lm.STEPS * 27] * 2
 
 
+def test_many_texts_are_scored_side_by_side():
+    def parts(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["doc_id", "text"])
+        found = list(lm._portions(batch))
+        assert sum(map(len, found)) == len(texts)
+        return len(found)
+
+    assert parts([b"a few words"] * 9000) == 1 and parts([]) == 0
+    assert parts([b"long " * (1 << 20)] * 20) >= 4
+
+
 def test_text_scores(spark, odd, none):
     rows = [(i, " ".join(f"{a} {a}x" for a in random.Random(i).choices(WORDS[:40], k=60))) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
